@@ -423,3 +423,437 @@ FCT_EXPERIMENT_CONVERSIONS_SQL = _mart("fct_experiment_conversions")
 VARIANT_CONVERSION_RATES_SQL = _mart("variant_conversion_rates")
 RPT_EXPERIMENT_RESULTS_SQL = _mart("rpt_experiment_results")
 RPT_EXPERIMENT_RESULTS_BY_CHANNEL_SQL = _mart("rpt_experiment_results_by_channel")
+
+
+# --- loads and streams --------------------------------------------------------------------
+
+RAW_EVENT_COLUMNS = (
+    "event_id, user_id, event_name, device_type, plan_type, experiment_variant, event_properties, event_timestamp"
+)
+RAW_INGEST_SQL = """
+SELECT 'raw_users' AS table_name, count(*) AS rows_stored FROM raw_users
+UNION ALL SELECT 'raw_events', count(*) FROM raw_events
+UNION ALL SELECT 'raw_subscriptions', count(*) FROM raw_subscriptions"""
+AUDITED_APPEND_SQL = f"SELECT {RAW_EVENT_COLUMNS}, TIMESTAMP '2026-01-02 00:00:00' AS loaded_at FROM raw_events"
+CSV_EXPORT_SQL = f"SELECT {RAW_EVENT_COLUMNS} FROM raw_events"
+EVENT_STREAM_INGEST_SQL = with_ctes("SELECT * FROM events", "events")
+STREAMING_DAILY_EVENT_COUNTS_SQL = with_ctes(
+    """SELECT event_at::DATE AS event_date, event_name, count(DISTINCT event_id) AS events,
+              count(DISTINCT user_id) AS users
+       FROM stg_events WHERE event_at IS NOT NULL GROUP BY 1, 2""",
+    "stg_events",
+)
+INCREMENTAL_FCT_EVENTS_SQL = FCT_EVENTS_SQL
+
+# --- analyst queries ----------------------------------------------------------------------
+
+RETENTION_CLIFF_SQL = with_ctes(
+    """SELECT p.active_past_day_14, count(*) AS users, avg(p.early_days)::DOUBLE AS avg_active_days_first_14,
+              avg(f.fa)::DOUBLE AS avg_feature_a_uses, avg(f.fb)::DOUBLE AS avg_feature_b_uses,
+              (count(*) FILTER (WHERE d.is_currently_subscribed))::DOUBLE * 100 / count(*) AS pct_paid
+       FROM (SELECT user_id, max(CASE WHEN days_since_signup > 14 THEN 1 ELSE 0 END)::BIGINT AS active_past_day_14,
+                    count(*) FILTER (WHERE days_since_signup <= 14) AS early_days
+             FROM fct_user_activity_by_date GROUP BY user_id) p
+       LEFT JOIN (SELECT e.user_id, count(*) FILTER (WHERE e.event_name = 'feature_a_used') AS fa,
+                         count(*) FILTER (WHERE e.event_name = 'feature_b_used') AS fb
+                  FROM events e JOIN users u USING (user_id)
+                  WHERE e.event_at IS NOT NULL AND date_diff('day', u.signed_up_at, e.event_at) <= 14
+                  GROUP BY e.user_id) f ON f.user_id = p.user_id
+       LEFT JOIN dim_users d ON d.user_id = p.user_id
+       GROUP BY p.active_past_day_14""",
+    "fct_user_activity_by_date", "events", "users", "dim_users",
+)
+EXPERIMENT_SEGMENT_LOOKUP_SQL = with_ctes(
+    """SELECT acquisition_channel, a_total_users, b_total_users, relative_lift_pct, z_score,
+              is_statistically_significant
+       FROM rpt_experiment_results_by_channel
+       WHERE conversion_event = 'upgrade' AND acquisition_channel = 'paid_search'""",
+    "rpt_experiment_results_by_channel",
+)
+ASSIGNMENT_BALANCE_SQL = with_ctes(
+    """SELECT acquisition_channel, experiment_variant, count(*) AS users, min(assigned_at) AS first_assignment,
+              max(assigned_at) AS last_assignment
+       FROM fct_experiments_assignments GROUP BY 1, 2""",
+    "fct_experiments_assignments",
+)
+CHANNEL_VALUE_SQL = with_ctes(
+    """SELECT acquisition_channel, count(*) AS users,
+              count(*) FILTER (WHERE user_lifecycle_stage = 'active') AS active_users,
+              avg(coalesce(lifetime_revenue_usd, 0))::DOUBLE AS avg_ltv
+       FROM dim_users GROUP BY 1""",
+    "dim_users",
+)
+EARLY_EVENT_REACH_SQL = with_ctes(
+    """SELECT event_name, count(DISTINCT user_id) AS unique_users, count(DISTINCT event_id) AS total_events
+       FROM fct_events WHERE days_since_signup <= 7 GROUP BY 1""",
+    "fct_events",
+)
+RECENT_MRR_SQL = with_ctes(
+    """SELECT month_date, total_mrr, new_mrr, churned_mrr, net_mrr_change, mrr_growth_rate, churn_rate
+       FROM rpt_mrr_movements ORDER BY month_date DESC LIMIT 6""",
+    "rpt_mrr_movements",
+)
+LTV_BY_CHANNEL_SQL = with_ctes(
+    """SELECT acquisition_channel, count(*) AS customers, avg(ltv)::DOUBLE AS avg_ltv, avg(arpu) AS avg_arpu,
+              avg(lifetime_months)::DOUBLE AS avg_lifetime, sum(ltv)::DECIMAL(38,2) AS total_ltv
+       FROM rpt_customer_ltv GROUP BY 1""",
+    "rpt_customer_ltv",
+)
+ADOPTION_TIMING_SUMMARY_SQL = with_ctes(
+    """SELECT feature, adoption_timeframe, count(*) AS users, avg(total_uses) AS avg_uses
+       FROM rpt_feature_adoption GROUP BY 1, 2""",
+    "rpt_feature_adoption",
+)
+ACTIVATION_SUMMARY_SQL = with_ctes(
+    """SELECT activation_level, count(*) AS users, avg(activation_score)::DOUBLE AS avg_score,
+              (count(*) FILTER (WHERE is_currently_subscribed))::DOUBLE * 100 / count(*) AS pct_paid
+       FROM rpt_activation_funnel GROUP BY 1""",
+    "rpt_activation_funnel",
+)
+ENGAGEMENT_SUMMARY_SQL = with_ctes(
+    """SELECT engagement_tier, count(*) AS users, avg(engagement_score)::DOUBLE AS avg_score,
+              (count(*) FILTER (WHERE is_currently_subscribed))::DOUBLE * 100 / count(*) AS pct_paid
+       FROM rpt_user_engagement_score GROUP BY 1""",
+    "rpt_user_engagement_score",
+)
+RECENT_COHORTS_SQL = with_ctes(
+    """SELECT cohort_week, cohort_size, week_0_pct, week_1_pct, week_4_pct, week_8_pct, week_12_pct
+       FROM rpt_retention_cohorts ORDER BY cohort_week DESC LIMIT 10""",
+    "rpt_retention_cohorts",
+)
+RETENTION_SINCE_SQL = with_ctes(
+    """SELECT cohort_week, cohort_label, weeks_since_cohort, retention_pct FROM rpt_retention_curves
+       WHERE cohort_week >= DATE '2024-01-01' ORDER BY cohort_week, weeks_since_cohort""",
+    "rpt_retention_curves",
+)
+EXPERIMENT_READOUT_SQL = with_ctes(
+    """SELECT conversion_event, a_conversion_rate, b_conversion_rate, relative_lift_pct, z_score,
+              is_statistically_significant, winner
+       FROM rpt_experiment_results ORDER BY conversion_event""",
+    "rpt_experiment_results",
+)
+SEGMENTS_BY_LIFT_SQL = with_ctes(
+    """SELECT acquisition_channel, conversion_event, relative_lift_pct, is_statistically_significant, winner
+       FROM rpt_experiment_results_by_channel WHERE conversion_event = 'upgrade'
+       ORDER BY abs(relative_lift_pct) DESC NULLS LAST, acquisition_channel""",
+    "rpt_experiment_results_by_channel",
+)
+FEATURE_CONVERSION_SQL = with_ctes(
+    """SELECT a.feature, a.engagement_level, count(DISTINCT a.user_id) AS users,
+              count(DISTINCT a.user_id) FILTER (WHERE d.is_currently_subscribed) AS paid,
+              (count(DISTINCT a.user_id) FILTER (WHERE d.is_currently_subscribed))::DOUBLE * 100
+                / count(DISTINCT a.user_id) AS conversion_rate
+       FROM rpt_feature_adoption a LEFT JOIN dim_users d USING (user_id) GROUP BY 1, 2""",
+    "rpt_feature_adoption", "dim_users",
+)
+CHURN_RISK_SQL = with_ctes(
+    """SELECT e.user_id, d.current_monthly_revenue_usd, e.engagement_score, e.engagement_tier,
+              e.days_since_last_active, e.active_days_l30d, e.acquisition_channel
+       FROM rpt_user_engagement_score e JOIN dim_users d USING (user_id)
+       WHERE d.is_currently_subscribed AND d.current_monthly_revenue_usd > 0
+         AND e.engagement_tier IN ('Low Engagement', 'Dormant')
+       ORDER BY d.current_monthly_revenue_usd DESC NULLS LAST, e.days_since_last_active DESC NULLS LAST""",
+    "rpt_user_engagement_score", "dim_users",
+)
+
+# --- metric rollups -----------------------------------------------------------------------
+
+_EVENT_MEASURES = """count(*) AS count, count(DISTINCT user_id) AS unique_users,
+       count(DISTINCT event_name) AS unique_event_types,
+       count(*) FILTER (WHERE event_name = 'signup') AS signups,
+       count(*) FILTER (WHERE event_name = 'onboarding_completed') AS onboarding_completions,
+       count(*) FILTER (WHERE event_name = 'feature_a_used') AS feature_a_uses,
+       count(*) FILTER (WHERE event_name = 'feature_b_used') AS feature_b_uses,
+       count(*) FILTER (WHERE event_name = 'upgrade') AS upgrades,
+       count(*) FILTER (WHERE event_name = 'cancel') AS cancellations,
+       avg(days_since_signup) AS avg_days_since_signup"""
+
+USER_METRICS_SQL = with_ctes(
+    """SELECT acquisition_channel, count(*) AS count,
+              count(*) FILTER (WHERE user_lifecycle_stage = 'active') AS count_active,
+              count(*) FILTER (WHERE user_lifecycle_stage = 'churned') AS count_churned,
+              count(*) FILTER (WHERE user_lifecycle_stage = 'never_subscribed') AS count_never_subscribed,
+              sum(current_monthly_revenue_usd)::DECIMAL(38,2) AS total_mrr,
+              avg(current_monthly_revenue_usd)::DOUBLE AS average_mrr_per_user,
+              sum(lifetime_revenue_usd)::DECIMAL(38,2) AS total_lifetime_revenue,
+              avg(lifetime_revenue_usd)::DOUBLE AS avg_lifetime_revenue,
+              (count(*) FILTER (WHERE user_lifecycle_stage = 'active'))::DOUBLE / count(*) AS conversion_rate
+       FROM dim_users GROUP BY 1""",
+    "dim_users",
+)
+EVENT_METRICS_SQL = with_ctes(
+    f"SELECT date_trunc('month', event_at)::DATE AS event_month, {_EVENT_MEASURES} FROM fct_events_once GROUP BY 1",
+    "fct_events_once",
+)
+EVENT_METRICS_BY_USER_SQL = with_ctes(
+    f"""SELECT acquisition_channel, {_EVENT_MEASURES}
+        FROM (SELECT f.event_id, f.user_id, f.event_name, f.days_since_signup, d.acquisition_channel
+              FROM fct_events_once f LEFT JOIN dim_users d ON d.user_id = f.user_id) GROUP BY 1""",
+    "fct_events_once", "dim_users",
+)
+USER_EVENT_METRICS_SQL = with_ctes(
+    """SELECT u.acquisition_channel, u.user_count, u.count_active, u.total_mrr, u.total_lifetime_revenue,
+              coalesce(e.event_count, 0) AS event_count, coalesce(e.unique_users, 0) AS unique_users,
+              coalesce(e.upgrades, 0) AS upgrades
+       FROM (SELECT acquisition_channel, count(*) AS user_count,
+                    count(*) FILTER (WHERE user_lifecycle_stage = 'active') AS count_active,
+                    sum(current_monthly_revenue_usd)::DECIMAL(38,2) AS total_mrr,
+                    sum(lifetime_revenue_usd)::DECIMAL(38,2) AS total_lifetime_revenue
+             FROM dim_users GROUP BY 1) u
+       LEFT JOIN (SELECT d.acquisition_channel, count(DISTINCT f.event_id) AS event_count,
+                         count(DISTINCT f.user_id) AS unique_users,
+                         count(DISTINCT f.event_id) FILTER (WHERE f.event_name = 'upgrade') AS upgrades
+                  FROM fct_events f JOIN dim_users d ON d.user_id = f.user_id GROUP BY 1) e
+         ON e.acquisition_channel IS NOT DISTINCT FROM u.acquisition_channel""",
+    "dim_users", "fct_events",
+)
+MRR_METRICS_SQL = with_ctes(
+    """SELECT year(month_date)::INT AS year, sum(new_customers)::BIGINT AS total_new_customers,
+              sum(churned_customers)::BIGINT AS total_churned_customers,
+              sum(new_mrr)::DECIMAL(38,2) AS sum_new_mrr, sum(churned_mrr)::DECIMAL(38,2) AS sum_churned_mrr,
+              sum(expansion_mrr)::DECIMAL(38,2) AS sum_expansion_mrr,
+              sum(contraction_mrr)::DECIMAL(38,2) AS sum_contraction_mrr,
+              avg(mrr_growth_rate) AS avg_mrr_growth_rate, avg(churn_rate) AS avg_churn_rate,
+              max(total_mrr)::DECIMAL(38,2) AS latest_mrr
+       FROM rpt_mrr_movements GROUP BY 1""",
+    "rpt_mrr_movements",
+)
+LTV_METRICS_SQL = with_ctes(
+    """SELECT country, count(*) AS count, sum(ltv)::DECIMAL(38,2) AS total_ltv, avg(ltv)::DOUBLE AS avg_ltv,
+              avg(arpu) AS avg_arpu, avg(lifetime_months)::DOUBLE AS avg_lifetime_months
+       FROM rpt_customer_ltv GROUP BY 1""",
+    "rpt_customer_ltv",
+)
+COHORT_METRICS_SQL = with_ctes(
+    """SELECT date_trunc('month', cohort_week)::DATE AS cohort_month, sum(cohort_size)::BIGINT AS total_cohort_users,
+              avg(week_1_pct) AS avg_week_1_retention, avg(week_4_pct) AS avg_week_4_retention,
+              avg(week_8_pct) AS avg_week_8_retention, avg(week_12_pct) AS avg_week_12_retention
+       FROM rpt_retention_cohorts GROUP BY 1""",
+    "rpt_retention_cohorts",
+)
+CURVE_METRICS_SQL = with_ctes(
+    """SELECT weeks_since_cohort, count(*) AS cohorts, avg(retention_pct) AS avg_retention
+       FROM rpt_retention_curves GROUP BY 1""",
+    "rpt_retention_curves",
+)
+EXPERIMENT_METRICS_SQL = with_ctes(
+    """SELECT winner, count(*) FILTER (WHERE is_statistically_significant) AS count_significant_results,
+              avg(relative_lift_pct) AS avg_lift
+       FROM rpt_experiment_results GROUP BY 1""",
+    "rpt_experiment_results",
+)
+SEGMENT_EXPERIMENT_METRICS_SQL = with_ctes(
+    """SELECT acquisition_channel, is_statistically_significant, count(*) AS count
+       FROM rpt_experiment_results_by_channel GROUP BY 1, 2""",
+    "rpt_experiment_results_by_channel",
+)
+ADOPTION_METRICS_SQL = with_ctes(
+    """SELECT feature, engagement_level, count(*) AS count, avg(days_to_first_use) AS avg_days_to_first_use,
+              avg(total_uses) AS avg_total_uses
+       FROM rpt_feature_adoption GROUP BY 1, 2""",
+    "rpt_feature_adoption",
+)
+FUNNEL_METRICS_SQL = with_ctes(
+    """SELECT acquisition_channel, count(*) AS count,
+              (count(*) FILTER (WHERE completed_onboarding))::DOUBLE / count(*) AS onboarding_completion_rate,
+              (count(*) FILTER (WHERE upgraded))::DOUBLE / count(*) AS conversion_rate,
+              avg(days_to_upgrade) AS avg_days_to_upgrade
+       FROM rpt_activation_funnel GROUP BY 1""",
+    "rpt_activation_funnel",
+)
+ENGAGEMENT_METRICS_SQL = with_ctes(
+    """SELECT activity_status, count(*) AS count, avg(engagement_score) AS avg_engagement_score
+       FROM rpt_user_engagement_score GROUP BY 1""",
+    "rpt_user_engagement_score",
+)
+TIME_FRAMES_SQL = """
+SELECT event_id, event_timestamp AS event_raw, event_timestamp AS event_time, event_timestamp::DATE AS event_date,
+       date_trunc('week', event_timestamp)::DATE AS event_week, date_trunc('month', event_timestamp)::DATE AS event_month,
+       date_trunc('quarter', event_timestamp)::DATE AS event_quarter, year(event_timestamp)::INT AS event_year,
+       hour(event_timestamp)::INT AS event_hour_of_day, dayname(event_timestamp) AS event_day_of_week
+FROM (SELECT DISTINCT * FROM raw_events)"""
+
+
+def _tier(col: str, edges) -> str:
+    parts = [f"WHEN {col} IS NULL THEN 'Undefined'", f"WHEN {col} < {edges[0]} THEN 'Below {edges[0]}'"]
+    parts += [f"WHEN {col} < {hi} THEN '{lo} to {hi - 1}'" for lo, hi in zip(edges, edges[1:])]
+    return "CASE " + " ".join(parts) + f" ELSE '{edges[-1]} or Above' END"
+
+
+NUMERIC_TIERS_SQL = with_ctes(
+    f"""SELECT user_id, total_events, {_tier('total_events', (0, 5, 10, 25, 50, 100))} AS total_events_tier,
+               days_since_signup, {_tier('days_since_signup', (0, 7, 14, 30, 60, 90))} AS days_since_signup_tier
+        FROM dim_users""",
+    "dim_users",
+)
+EVENT_FLAGS_SQL = with_ctes(
+    "SELECT event_id, " + ", ".join(
+        f"coalesce(event_name = '{n}', false) AS is_{n}"
+        for n in ("signup", "onboarding_completed", "feature_a_used", "feature_b_used", "upgrade", "cancel")
+    ) + " FROM events",
+    "events",
+)
+DRILL_DOWN_SQL = with_ctes(
+    """SELECT user_id, signed_up_at::DATE AS signed_up_date, acquisition_channel, user_lifecycle_stage
+       FROM dim_users WHERE acquisition_channel IS NOT DISTINCT FROM 'paid_search'""",
+    "dim_users",
+)
+
+# --- data-quality checks ------------------------------------------------------------------
+
+CHECK_UNIQUE_SQL = with_ctes(
+    """SELECT event_id AS unique_field, count(*) AS n_records FROM stg_events
+       WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1""",
+    "stg_events",
+)
+CHECK_NOT_NULL_SQL = with_ctes("SELECT * FROM stg_events WHERE event_at IS NULL", "stg_events")
+CHECK_ACCEPTED_VALUES_SQL = with_ctes(
+    """SELECT subscription_status AS value_field, count(*) AS n_records FROM stg_subscriptions
+       WHERE subscription_status IS NOT NULL AND subscription_status NOT IN ('active', 'canceled') GROUP BY 1""",
+    "stg_subscriptions",
+)
+CHECK_RELATIONSHIPS_SQL = with_ctes(
+    """SELECT e.user_id AS from_field FROM stg_events e
+       WHERE e.user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_users u WHERE u.user_id = e.user_id)""",
+    "stg_events", "stg_users",
+)
+
+
+def _count_check(name: str, query: str, severity: str = "error") -> str:
+    return (
+        f"SELECT '{name}' AS check_name, n AS failures, CASE WHEN n = 0 THEN 'pass' ELSE '{severity}' END AS status "
+        f"FROM (SELECT count(*)::BIGINT AS n FROM ({query}))"
+    )
+
+
+def _unique(rel: str, col: str) -> str:
+    return _count_check(f"unique_{rel}_{col}", f"SELECT {col} FROM {rel} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1")
+
+
+def _not_null(rel: str, col: str, severity: str = "error") -> str:
+    return _count_check(f"not_null_{rel}_{col}", f"SELECT 1 FROM {rel} WHERE {col} IS NULL", severity)
+
+
+def _related(rel: str, col: str, parent: str, key: str) -> str:
+    return _count_check(
+        f"relationships_{rel}_{col}",
+        f"SELECT 1 FROM {rel} c WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{key} = c.{col})",
+    )
+
+
+STAGING_QUALITY_REPORT_SQL = with_ctes(
+    "\nUNION ALL ".join(
+        [
+            _unique("stg_users", "user_id"),
+            _not_null("stg_users", "user_id"),
+            _not_null("stg_users", "signed_up_at"),
+            _unique("stg_events", "event_id"),
+            _not_null("stg_events", "event_id"),
+            _not_null("stg_events", "user_id"),
+            _not_null("stg_events", "event_at", "warn"),
+            _not_null("stg_events", "event_name"),
+            _related("stg_events", "user_id", "stg_users", "user_id"),
+            _unique("stg_subscriptions", "subscription_id"),
+            *[_not_null("stg_subscriptions", c) for c in ("subscription_id", "user_id", "subscription_started_at", "plan", "subscription_status")],
+            _related("stg_subscriptions", "user_id", "stg_users", "user_id"),
+            _count_check(
+                "accepted_values_stg_subscriptions_subscription_status",
+                "SELECT subscription_status FROM stg_subscriptions WHERE subscription_status IS NOT NULL "
+                "AND subscription_status NOT IN ('active', 'canceled') GROUP BY 1",
+            ),
+        ]
+    ),
+    "stg_users", "stg_events", "stg_subscriptions",
+)
+
+# --- analyses described in prose ----------------------------------------------------------
+
+ACTIVE_USER_TRENDS_SQL = with_ctes(
+    """SELECT c.activity_date,
+              count(DISTINCT d.user_id) FILTER (WHERE d.d = c.activity_date) AS dau,
+              count(DISTINCT d.user_id) FILTER (WHERE d.d > c.activity_date - 7) AS wau,
+              count(DISTINCT d.user_id) AS mau
+       FROM (SELECT unnest(generate_series(min(user_activity_date)::DATE, max(user_activity_date)::DATE,
+                                           INTERVAL 1 DAY))::DATE AS activity_date
+             FROM fct_user_activity_by_date) c
+       LEFT JOIN (SELECT DISTINCT user_id, user_activity_date::DATE AS d FROM fct_user_activity_by_date) d
+         ON d.d <= c.activity_date AND d.d > c.activity_date - 30
+       GROUP BY c.activity_date""",
+    "fct_user_activity_by_date",
+)
+DAILY_RETENTION_SQL = with_ctes(
+    "SELECT days_since_signup, count(DISTINCT user_id) AS active_users FROM fct_user_activity_by_date GROUP BY 1",
+    "fct_user_activity_by_date",
+)
+RETENTION_BY_SEGMENT_SQL = with_ctes(
+    """SELECT s.segment, a.weeks_since_cohort, z.segment_users, count(DISTINCT a.user_id) AS active_users,
+              count(DISTINCT a.user_id)::DOUBLE * 100 / z.segment_users AS retention_pct
+       FROM fct_user_activity_by_date a
+       JOIN (SELECT u.user_id, CASE WHEN EXISTS (SELECT 1 FROM subs s WHERE s.user_id = u.user_id AND s.plan <> 'free')
+                                    THEN 'paid' ELSE 'free' END AS segment FROM users u) s USING (user_id)
+       JOIN (SELECT segment, count(*) AS segment_users FROM
+               (SELECT CASE WHEN EXISTS (SELECT 1 FROM subs s WHERE s.user_id = u.user_id AND s.plan <> 'free')
+                            THEN 'paid' ELSE 'free' END AS segment FROM users u) GROUP BY 1) z USING (segment)
+       WHERE a.weeks_since_cohort >= 0
+       GROUP BY s.segment, a.weeks_since_cohort, z.segment_users""",
+    "fct_user_activity_by_date", "users", "subs",
+)
+FUNNEL_DROPOFF_SQL = with_ctes(
+    """SELECT step_order::INT AS step_order, step, users, (lag(users) OVER (ORDER BY step_order) - users)::BIGINT AS dropped,
+              (lag(users) OVER (ORDER BY step_order) - users)::DOUBLE * 100
+                / nullif(lag(users) OVER (ORDER BY step_order), 0) AS dropped_pct
+       FROM (SELECT 1 AS step_order, 'signup' AS step,
+                    count(*) FILTER (WHERE coalesce(completed_signup, false)) AS users FROM rpt_activation_funnel
+             UNION ALL SELECT 2, 'onboarding', count(*) FILTER (WHERE coalesce(completed_signup, false)
+                    AND completed_onboarding) FROM rpt_activation_funnel
+             UNION ALL SELECT 3, 'feature', count(*) FILTER (WHERE coalesce(completed_signup, false)
+                    AND completed_onboarding AND (used_feature_a OR used_feature_b)) FROM rpt_activation_funnel
+             UNION ALL SELECT 4, 'upgrade', count(*) FILTER (WHERE coalesce(completed_signup, false)
+                    AND completed_onboarding AND (used_feature_a OR used_feature_b) AND upgraded) FROM rpt_activation_funnel)""",
+    "rpt_activation_funnel",
+)
+MRR_WATERFALL_SQL = with_ctes(
+    """SELECT month_date, 1 AS step_order, 'prior' AS movement, prior_month_mrr AS amount, prior_month_mrr AS running_balance
+       FROM rpt_mrr_movements
+       UNION ALL SELECT month_date, 2, 'new', new_mrr, (prior_month_mrr + new_mrr)::DECIMAL(38,2) FROM rpt_mrr_movements
+       UNION ALL SELECT month_date, 3, 'expansion', expansion_mrr, (prior_month_mrr + new_mrr + expansion_mrr)::DECIMAL(38,2)
+       FROM rpt_mrr_movements
+       UNION ALL SELECT month_date, 4, 'contraction', -contraction_mrr,
+              (prior_month_mrr + new_mrr + expansion_mrr - contraction_mrr)::DECIMAL(38,2) FROM rpt_mrr_movements
+       UNION ALL SELECT month_date, 5, 'churn', -churned_mrr,
+              (prior_month_mrr + new_mrr + expansion_mrr - contraction_mrr - churned_mrr)::DECIMAL(38,2)
+       FROM rpt_mrr_movements""",
+    "rpt_mrr_movements",
+)
+FEATURE_ADOPTION_RATES_SQL = with_ctes(
+    """SELECT feature, count(DISTINCT user_id) AS adopters, (SELECT count(*) FROM dim_users) AS total_users,
+              count(DISTINCT user_id)::DOUBLE * 100 / (SELECT count(*) FROM dim_users) AS adoption_pct
+       FROM rpt_feature_adoption GROUP BY 1""",
+    "rpt_feature_adoption", "dim_users",
+)
+METRIC_HISTOGRAM_SQL = with_ctes(
+    """SELECT (floor(engagement_score / 10) * 10)::DOUBLE AS bin_start, count(*) AS users
+       FROM rpt_user_engagement_score GROUP BY 1""",
+    "rpt_user_engagement_score",
+)
+MILESTONE_QUANTILES_SQL = with_ctes(
+    "\nUNION ALL ".join(
+        f"""SELECT '{m}' AS milestone, count({c}) AS users, min({c})::DOUBLE AS min_days,
+                   quantile_cont({c}, 0.25) AS p25_days, quantile_cont({c}, 0.5) AS median_days,
+                   quantile_cont({c}, 0.75) AS p75_days, max({c})::DOUBLE AS max_days FROM rpt_activation_funnel"""
+        for m, c in (("onboarding", "days_to_onboarding"), ("feature_a", "days_to_feature_a"),
+                     ("feature_b", "days_to_feature_b"), ("upgrade", "days_to_upgrade"))
+    ),
+    "rpt_activation_funnel",
+)
+SAMPLE_SIZE_PROGRESS_SQL = with_ctes(
+    """SELECT conversion_event, a_total_users, b_total_users, required AS required_per_arm,
+              least(a_total_users, b_total_users)::DOUBLE * 100 / nullif(required, 0) AS progress_pct
+       FROM (SELECT *, CASE WHEN b_conversion_rate - a_conversion_rate <> 0 THEN
+                          ceil(power(1.96::DOUBLE + 0.8416::DOUBLE, 2)
+                               * (a_conversion_rate * (1 - a_conversion_rate) + b_conversion_rate * (1 - b_conversion_rate))
+                               / ((b_conversion_rate - a_conversion_rate) * (b_conversion_rate - a_conversion_rate)))::BIGINT
+                       END AS required
+             FROM rpt_experiment_results)""",
+    "rpt_experiment_results",
+)

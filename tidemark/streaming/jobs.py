@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.jobs import source_namespace
@@ -28,9 +30,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{warehouse_root(spark)}/_checkpoints"
 
 
+def checkpoint_for(spark: SparkSession, target: str) -> str:
+    """The checkpoint of the stream writing ``target``; one checkpoint per output."""
+    tag = hashlib.sha1(target.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{tag}"
+
+
 def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    tag = source_namespace(data_dir)
-    return f"{warehouse_root(spark)}/{job}_{tag}", f"{checkpoint_root(spark)}/{job}_{tag}"
+    target = f"{warehouse_root(spark)}/{job}_{source_namespace(data_dir)}"
+    return target, checkpoint_for(spark, target)
 
 
 def event_stream_ingest(
@@ -41,8 +49,8 @@ def event_stream_ingest(
     Re-running resumes from the checkpoint: only files not yet consumed are read.
     """
     configure(spark)
-    default_target, default_checkpoint = _locations(spark, data_dir, "stream_events")
-    target, checkpoint = target or default_target, checkpoint or default_checkpoint
+    target = target or _locations(spark, data_dir, "stream_events")[0]
+    checkpoint = checkpoint or checkpoint_for(spark, target)
     query = start_event_ingest(read_event_stream(spark, f"{data_dir}/raw_events.parquet"), target, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(target)
@@ -53,8 +61,8 @@ def streaming_daily_event_counts(
 ) -> DataFrame:
     """Consume the raw event stream into daily counts and return the current report."""
     configure(spark)
-    default_updates, default_checkpoint = _locations(spark, data_dir, "stream_daily_counts")
-    updates, checkpoint = updates or default_updates, checkpoint or default_checkpoint
+    updates = updates or _locations(spark, data_dir, "stream_daily_counts")[0]
+    checkpoint = checkpoint or checkpoint_for(spark, updates)
     query = start_daily_event_counts(read_event_stream(spark, f"{data_dir}/raw_events.parquet"), updates, checkpoint)
     query.awaitTermination()
     return daily_event_counts(spark.read.parquet(updates))
