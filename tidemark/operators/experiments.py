@@ -16,13 +16,13 @@ from tidemark.functions.stats import Z_95, arm_standard_error, two_proportion_co
 GOALS = ("onboarding_completed", "feature_a_used", "feature_b_used", "upgrade", "cancel")
 
 
-def fct_experiments_assignments(events: DataFrame, dim: DataFrame) -> DataFrame:
-    """One row per user with a variant: the earliest (time, variant) pair wins.
+def first_assignments(events: DataFrame) -> DataFrame:
+    """Per user with a variant: the variant and time of the earliest (time, variant) pair.
 
     ``min(struct(time, variant))`` is an ordinary aggregate, combined map-side before the
     shuffle, and breaks time ties by the smaller variant text.  Orphan ids are kept.
     """
-    first = (
+    return (
         events.where(F.col("experiment_variant").isNotNull() & F.col("event_at").isNotNull())
         .groupBy("user_id")
         .agg(F.min(F.struct("event_at", "experiment_variant")).alias("_first"))
@@ -32,6 +32,11 @@ def fct_experiments_assignments(events: DataFrame, dim: DataFrame) -> DataFrame:
             F.col("_first.event_at").alias("assigned_at"),
         )
     )
+
+
+def fct_experiments_assignments(events: DataFrame, dim: DataFrame) -> DataFrame:
+    """One assignment per user with the user's attributes from the dimension."""
+    first = first_assignments(events)
     attrs = dim.select("user_id", "signed_up_at", "acquisition_channel", "country", "user_lifecycle_stage")
     return first.join(attrs, "user_id", "left").select(
         "user_id",
@@ -71,12 +76,22 @@ def fct_experiment_conversions(assignments: DataFrame, events: DataFrame, goals=
     )
 
 
-def _goals_seen(conversions: DataFrame):
-    """The goals present in ``conversions`` as one array (bounded by the goal list)."""
-    return conversions.agg(F.sort_array(F.collect_set("conversion_event"))).scalar()
+def _goals_seen(conversions: DataFrame) -> DataFrame:
+    """The goals present in ``conversions``: a tiny table, bounded by the goal list."""
+    return conversions.groupBy("conversion_event").agg(F.count(F.lit(1)).alias("_n")).select("conversion_event")
+
+
+def _with_goals(arms: DataFrame, conversions: DataFrame, goals) -> DataFrame:
+    """One row per arm row and goal seen in ``conversions``.
+
+    Each row is repeated over the configured goal list and kept where the goal occurs,
+    so the grid needs neither a cross join nor a separate job.
+    """
+    listed = arms.withColumn("conversion_event", F.explode(F.array(*[F.lit(g) for g in goals])))
+    return listed.join(F.broadcast(_goals_seen(conversions)), "conversion_event")
 
 
-def variant_conversion_rates(assignments: DataFrame, conversions: DataFrame) -> DataFrame:
+def variant_conversion_rates(assignments: DataFrame, conversions: DataFrame, goals=GOALS) -> DataFrame:
     """Per variant in assignments and goal seen in conversions: users, conversions, rate,
     mean and exact median days.  A goal without conversions in an arm still has a row.
 
@@ -84,7 +99,7 @@ def variant_conversion_rates(assignments: DataFrame, conversions: DataFrame) ->
     distinct values, so the aggregate stays small whatever the row count.
     """
     totals = assignments.groupBy("experiment_variant").agg(F.count(F.lit(1)).alias("total_users"))
-    grid = totals.withColumn("conversion_event", F.explode(_goals_seen(conversions)))
+    grid = _with_goals(totals, conversions, goals)
     stats = conversions.groupBy("experiment_variant", "conversion_event").agg(
         F.countDistinct("user_id").alias("converted_users"),
         F.avg("days_to_conversion").alias("avg_days_to_conversion"),
@@ -177,6 +192,7 @@ def rpt_experiment_results_by_channel(
     min_n: int = 30,
     control: str = "A",
     treatment: str = "B",
+    goals=GOALS,
 ) -> DataFrame:
     """The test per non-NULL segment and goal, kept when both arms have ``min_n`` users."""
     v = F.col("experiment_variant")
@@ -194,8 +210,8 @@ def rpt_experiment_results_by_channel(
             F.count_if(v == treatment).alias("_b_conv"),
         )
     )
-    grid = sizes.where((F.col("a_total_users") >= min_n) & (F.col("b_total_users") >= min_n)).withColumn(
-        "conversion_event", F.explode(_goals_seen(conversions))
+    grid = _with_goals(
+        sizes.where((F.col("a_total_users") >= min_n) & (F.col("b_total_users") >= min_n)), conversions, goals
     )
     arms = grid.join(converted, [segment, "conversion_event"], "left").select(
         segment,

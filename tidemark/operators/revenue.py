@@ -1,7 +1,7 @@
 """Recurring revenue: monthly snapshot, per-user movements, the movement report and LTV.
 
 Plan notes
-- The month spine and the month index are bounded by the number of calendar months the
+- The month spine and the month list are bounded by the number of calendar months the
   data spans (a few hundred at most), so they are broadcast and their single-partition
   window is cheap.  Everything that grows with users or subscriptions stays distributed.
 - ``fct_mrr_by_month`` explodes each subscription over its own months instead of joining
@@ -76,31 +76,40 @@ def fct_mrr_by_month(subs: DataFrame, dense_months: bool = False) -> DataFrame:
     )
 
 
-def month_index(mrr: DataFrame) -> DataFrame:
-    """Months present in the snapshot numbered from 0, with the previous present month."""
+def snapshot_months(mrr: DataFrame) -> DataFrame:
+    """Months present in the snapshot with the previous and next present month.
+
+    Bounded by the number of calendar months the data spans, so the single-partition
+    window is cheap and the result is broadcast.
+    """
     order = Window.orderBy("month_date")
     return (
         mrr.select("month_date")
         .distinct()
-        .withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-        .withColumn("prev_month_date", F.lag("month_date").over(order))
+        .select(
+            "month_date",
+            F.lag("month_date").over(order).alias("prev_month_date"),
+            F.lead("month_date").over(order).alias("next_month_date"),
+        )
     )
 
 
-def _user_month_mrr(mrr: DataFrame, months: DataFrame) -> DataFrame:
-    return (
-        mrr.groupBy("user_id", "month_date")
-        .agg(F.sum(F.coalesce("mrr", F.lit(0))).cast(MONEY).alias("mrr"))
-        .join(F.broadcast(months.select("month_date", "idx")), "month_date")
-        .select("user_id", "idx", "mrr")
+def _user_month_mrr(mrr: DataFrame) -> DataFrame:
+    return mrr.groupBy("user_id", "month_date").agg(
+        F.sum(F.coalesce("mrr", F.lit(0))).cast(MONEY).alias("mrr")
     )
 
 
-def _this_and_last(user_months: DataFrame) -> DataFrame:
+def _this_and_last(user_months: DataFrame, months: DataFrame) -> DataFrame:
+    """Each user-month's MRR as "this month" there and as "last month" at the next month."""
     zero = F.lit(0).cast(MONEY)
-    this = user_months.select("user_id", "idx", F.col("mrr").alias("_this"), zero.alias("_last"))
-    last = user_months.select(
-        "user_id", (F.col("idx") + 1).alias("idx"), zero.alias("_this"), F.col("mrr").alias("_last")
+    this = user_months.select("user_id", "month_date", F.col("mrr").alias("_this"), zero.alias("_last"))
+    last = (
+        user_months.join(F.broadcast(months.select("month_date", "next_month_date")), "month_date")
+        .where(F.col("next_month_date").isNotNull())
+        .select(
+            "user_id", F.col("next_month_date").alias("month_date"), zero.alias("_this"), F.col("mrr").alias("_last")
+        )
     )
     return this.unionByName(last)
 
@@ -116,7 +125,25 @@ def movement_type(this: Column, last: Column) -> Column:
     )
 
 
-def _classify(summed: DataFrame, months: DataFrame, strict_reactivation: bool) -> DataFrame:
+def _summed(parts: DataFrame, months: DataFrame, strict_reactivation: bool) -> DataFrame:
+    summed = (
+        parts.groupBy("user_id", "month_date")
+        .agg(
+            F.sum("_this").cast(MONEY).alias("mrr_this_month"),
+            F.sum("_last").cast(MONEY).alias("mrr_last_month"),
+        )
+        .join(F.broadcast(months.select("month_date", "prev_month_date")), "month_date")
+        .where(F.col("prev_month_date").isNotNull())
+    )
+    if strict_reactivation:
+        w = Window.partitionBy("user_id").orderBy("month_date").rowsBetween(Window.unboundedPreceding, -1)
+        summed = summed.withColumn(
+            "_paid_before", F.coalesce(F.max(F.col("mrr_this_month") > 0).over(w), F.lit(False))
+        )
+    return summed
+
+
+def _classify(summed: DataFrame, strict_reactivation: bool) -> DataFrame:
     this, last = F.col("mrr_this_month"), F.col("mrr_last_month")
     reactivation = (
         (last == 0)
@@ -125,7 +152,7 @@ def _classify(summed: DataFrame, months: DataFrame, strict_reactivation: bool) -
     )
     if strict_reactivation:
         reactivation = reactivation & F.col("_paid_before")
-    return summed.join(F.broadcast(months), "idx").select(
+    return summed.select(
         "month_date",
         "user_id",
         "mrr_this_month",
@@ -136,13 +163,6 @@ def _classify(summed: DataFrame, months: DataFrame, strict_reactivation: bool) -
     )
 
 
-def _with_paid_before(summed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
-    return summed.withColumn(
-        "_paid_before", F.coalesce(F.max(F.col("mrr_this_month") > 0).over(w), F.lit(False))
-    )
-
-
 def mrr_user_movements(mrr: DataFrame, strict_reactivation: bool = False) -> DataFrame:
     """Per user and month of the grid (all users x all snapshot months but the first).
 
@@ -150,57 +170,26 @@ def mrr_user_movements(mrr: DataFrame, strict_reactivation: bool = False) -> Dat
     marks a start from zero when the previous grid month is the previous calendar month,
     so a first payment can count; ``strict_reactivation=True`` also requires earlier MRR.
     The grid is the documented output of this operator and grows as users x months; the
-    movement report below does not need it.
+    movement report below does not need it.  Grid cells are generated per user from the
+    broadcast month list, and the user's MRR contributions are summed into them.
     """
-    months = month_index(mrr)
-    n_months = months.agg(F.count(F.lit(1))).scalar()
-    user_months = _user_month_mrr(mrr, months)
+    months = snapshot_months(mrr)
+    month_list = months.agg(F.sort_array(F.collect_list("month_date"))).scalar()
     zero = F.lit(0).cast(MONEY)
     grid = (
         mrr.select("user_id")
         .distinct()
-        .withColumn(
-            "idx",
-            F.explode(
-                F.when(n_months >= 2, F.sequence(F.lit(1), (n_months - 1).cast("int"))).otherwise(
-                    F.array().cast("array<int>")
-                )
-            ),
-        )
-        .select("user_id", "idx", zero.alias("_this"), zero.alias("_last"))
-    )
-    contributions = _this_and_last(user_months).where(F.col("idx") >= 1).where(
-        F.col("idx") < n_months
-    )
-    summed = (
-        grid.unionByName(contributions)
-        .groupBy("user_id", "idx")
-        .agg(
-            F.sum("_this").cast(MONEY).alias("mrr_this_month"),
-            F.sum("_last").cast(MONEY).alias("mrr_last_month"),
-        )
+        .select("user_id", F.explode(month_list).alias("month_date"), zero.alias("_this"), zero.alias("_last"))
     )
-    if strict_reactivation:
-        summed = _with_paid_before(summed)
-    return _classify(summed, months, strict_reactivation)
+    parts = grid.unionByName(_this_and_last(_user_month_mrr(mrr), months))
+    return _classify(_summed(parts, months, strict_reactivation), strict_reactivation)
 
 
 def active_mrr_movements(mrr: DataFrame, strict_reactivation: bool = False) -> DataFrame:
     """The non-``inactive`` rows of :func:`mrr_user_movements`, without building the grid."""
-    months = month_index(mrr)
-    n_months = months.agg(F.count(F.lit(1))).scalar()
-    summed = (
-        _this_and_last(_user_month_mrr(mrr, months))
-        .where((F.col("idx") >= 1) & (F.col("idx") < n_months))
-        .groupBy("user_id", "idx")
-        .agg(
-            F.sum("_this").cast(MONEY).alias("mrr_this_month"),
-            F.sum("_last").cast(MONEY).alias("mrr_last_month"),
-        )
-    )
-    if strict_reactivation:
-        summed = _with_paid_before(summed)
-    return _classify(summed, months, strict_reactivation).where(
+    months = snapshot_months(mrr)
+    parts = _this_and_last(_user_month_mrr(mrr), months)
+    return _classify(_summed(parts, months, strict_reactivation), strict_reactivation).where(
         F.col("movement_type") != "inactive"
     )
 

@@ -28,40 +28,67 @@ def user_event_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def current_subscription(subs: DataFrame) -> DataFrame:
-    """One record per user, free plans included: open first, then latest start, then id.
+CURRENT_COLUMNS = (
+    ("subscription_id", "current_subscription_id"),
+    ("plan", "current_plan"),
+    ("subscription_status", "current_subscription_status"),
+    ("subscription_started_at", "current_subscription_started_at"),
+    ("subscription_ended_at", "current_subscription_ended_at"),
+    ("monthly_revenue_usd", "current_monthly_revenue_usd"),
+)
+
 
-    The ``row_number() == 1`` filter is planned as a per-task group limit before the
-    shuffle, so only one candidate per user and task crosses the network.
+def _current_order() -> F.Column:
+    """Sort key whose minimum is the current record: open first, latest start, smallest id.
+
+    Times are compared as microseconds in the session's UTC zone, negated for latest first.
     """
-    order = Window.partitionBy("user_id").orderBy(
-        F.col("subscription_ended_at").isNull().desc(),
-        F.col("subscription_started_at").desc(),
-        F.col("subscription_id").asc(),
+    return F.struct(
+        F.col("subscription_ended_at").isNotNull(),
+        -F.unix_micros(F.col("subscription_started_at").cast("timestamp")),
+        F.col("subscription_id"),
     )
+
+
+def subscription_facts(subs: DataFrame) -> DataFrame:
+    """Per user, in one aggregate: the current record and the lifetime history.
+
+    The current record is ``min_by`` over a sort key, an ordinary aggregate that Spark
+    combines map-side, so a user with many records never lands whole in one task.
+    """
+    payload = F.struct(*[F.col(c).alias(alias) for c, alias in CURRENT_COLUMNS])
     return (
-        subs.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
+        subs.groupBy("user_id")
+        .agg(
+            F.min_by(payload, _current_order()).alias("_current"),
+            F.count(F.lit(1)).alias("total_subscriptions"),
+            F.sum("monthly_revenue_usd").cast("decimal(38,2)").alias("lifetime_revenue_usd"),
+            F.max("subscription_ended_at").alias("last_churn_date"),
+            F.count("subscription_ended_at").alias("total_churns"),
+        )
         .select(
             "user_id",
-            F.col("subscription_id").alias("current_subscription_id"),
-            F.col("plan").alias("current_plan"),
-            F.col("subscription_status").alias("current_subscription_status"),
-            F.col("subscription_started_at").alias("current_subscription_started_at"),
-            F.col("subscription_ended_at").alias("current_subscription_ended_at"),
-            F.col("monthly_revenue_usd").alias("current_monthly_revenue_usd"),
-            F.col("subscription_ended_at").isNull().alias("is_currently_subscribed"),
+            *[F.col(f"_current.{alias}").alias(alias) for _, alias in CURRENT_COLUMNS],
+            F.col("_current.current_subscription_ended_at").isNull().alias("is_currently_subscribed"),
+            "total_subscriptions",
+            "lifetime_revenue_usd",
+            "last_churn_date",
+            "total_churns",
         )
     )
 
 
+def current_subscription(subs: DataFrame) -> DataFrame:
+    """One record per user, free plans included: open first, then latest start, then id."""
+    return subscription_facts(subs).select(
+        "user_id", *[alias for _, alias in CURRENT_COLUMNS], "is_currently_subscribed"
+    )
+
+
 def subscription_history(subs: DataFrame) -> DataFrame:
     """Per user: record count, summed monthly prices, latest end and ended-record count."""
-    return subs.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_subscriptions"),
-        F.sum("monthly_revenue_usd").cast("decimal(38,2)").alias("lifetime_revenue_usd"),
-        F.max("subscription_ended_at").alias("last_churn_date"),
-        F.count("subscription_ended_at").alias("total_churns"),
+    return subscription_facts(subs).select(
+        "user_id", "total_subscriptions", "lifetime_revenue_usd", "last_churn_date", "total_churns"
     )
 
 
@@ -87,11 +114,9 @@ def dim_users(
     the left joins.  Users without subscriptions have stage ``'other'``; pass
     ``label_never_subscribed=True`` to call them ``'never_subscribed'`` instead.
     """
-    history = subscription_history(subs)
     joined = (
         users.join(user_event_summary(events), "user_id", "left")
-        .join(current_subscription(subs), "user_id", "left")
-        .join(history, "user_id", "left")
+        .join(subscription_facts(subs), "user_id", "left")
         .withColumn("total_subscriptions", F.coalesce("total_subscriptions", F.lit(0)).cast("bigint"))
         .withColumn(
             "lifetime_revenue_usd",

@@ -160,15 +160,20 @@ class Marts:
     def fct_experiments_assignments(self) -> DataFrame:
         return experiments.fct_experiments_assignments(self.events, self.dim_users)
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        """Assignments without user attributes, for reports that need only the arm."""
+        if "fct_experiments_assignments" in self.__dict__:
+            return self.fct_experiments_assignments.select("user_id", "experiment_variant", "assigned_at")
+        return experiments.first_assignments(self.events)
+
     @cached_property
     def fct_experiment_conversions(self) -> DataFrame:
-        return experiments.fct_experiment_conversions(self.fct_experiments_assignments, self.events)
+        return experiments.fct_experiment_conversions(self.assignments, self.events)
 
     @cached_property
     def variant_conversion_rates(self) -> DataFrame:
-        return experiments.variant_conversion_rates(
-            self.fct_experiments_assignments, self.fct_experiment_conversions
-        )
+        return experiments.variant_conversion_rates(self.assignments, self.fct_experiment_conversions)
 
     @cached_property
     def rpt_experiment_results(self) -> DataFrame:
@@ -176,9 +181,8 @@ class Marts:
 
     @cached_property
     def rpt_experiment_results_by_channel(self) -> DataFrame:
-        return experiments.rpt_experiment_results_by_channel(
-            self.fct_experiments_assignments, self.fct_experiment_conversions
-        )
+        with_channel = self.assignments.join(self.users.select("user_id", "acquisition_channel"), "user_id", "left")
+        return experiments.rpt_experiment_results_by_channel(with_channel, self.fct_experiment_conversions)
 
     @cached_property
     def user_segments(self) -> DataFrame:
