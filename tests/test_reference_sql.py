@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state is compared with that SQL run by DuckDB."""
+"""Every job whose result SQL can state is compared with that SQL run by DuckDB, on a\nregular sample and on one full of NULLs, repeated rows and repeated keys."""
 
 import pytest
 
@@ -15,9 +15,12 @@ BATCH_JOBS = sorted(
 STREAM_JOBS = ["event_stream_ingest", "streaming_daily_event_counts"]
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_dir())
+SAMPLES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SAMPLES)
+def sample(request):
+    return data_dir(request.param), duck(data_dir(request.param))
 
 
 def test_every_report_has_reference_sql():
@@ -25,12 +28,14 @@ def test_every_report_has_reference_sql():
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_sql(spark, con, name):
-    got = getattr(jobs, name)(spark, data_dir())
+def test_job_matches_sql(spark, sample, name):
+    folder, con = sample
+    got = getattr(jobs, name)(spark, folder)
     assert_same_rows(got, getattr(expected_sql, name.upper() + "_SQL"), con)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_stream_job_matches_sql(spark, con, name):
-    got = getattr(stream_jobs, name)(spark, data_dir())
+def test_stream_job_matches_sql(spark, sample, name):
+    folder, con = sample
+    got = getattr(stream_jobs, name)(spark, folder)
     assert_same_rows(got, getattr(expected_sql, name.upper() + "_SQL"), con)
