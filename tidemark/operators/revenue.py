@@ -136,10 +136,10 @@ def _summed(parts: DataFrame, months: DataFrame, strict_reactivation: bool) -> D
         .where(F.col("prev_month_date").isNotNull())
     )
     if strict_reactivation:
+        # Revenue in any earlier month shows on an earlier row, as this or last month's.
         w = Window.partitionBy("user_id").orderBy("month_date").rowsBetween(Window.unboundedPreceding, -1)
-        summed = summed.withColumn(
-            "_paid_before", F.coalesce(F.max(F.col("mrr_this_month") > 0).over(w), F.lit(False))
-        )
+        paid = (F.col("mrr_this_month") > 0) | (F.col("mrr_last_month") > 0)
+        summed = summed.withColumn("_paid_before", F.coalesce(F.max(paid).over(w), F.lit(False)))
     return summed
 
 
@@ -179,7 +179,8 @@ def mrr_user_movements(mrr: DataFrame, strict_reactivation: bool = False) -> Dat
     grid = (
         mrr.select("user_id")
         .distinct()
-        .select("user_id", F.explode(month_list).alias("month_date"), zero.alias("_this"), zero.alias("_last"))
+        .withColumn("_months", month_list)
+        .select("user_id", F.explode("_months").alias("month_date"), zero.alias("_this"), zero.alias("_last"))
     )
     parts = grid.unionByName(_this_and_last(_user_month_mrr(mrr), months))
     return _classify(_summed(parts, months, strict_reactivation), strict_reactivation)
