@@ -73,3 +73,13 @@ def assert_same_rows(got: DataFrame, sql: str, con: duckdb.DuckDBPyConnection) -
     for i, (gr, er) in enumerate(zip(g, e)):
         bad = [c for c, a, b in zip(columns, gr, er) if not _same(a, b)]
         assert not bad, f"row {i} differs in {bad}: got {gr}, expected {er}"
+
+
+def assert_same_multiset(got: DataFrame, expected: DataFrame) -> None:
+    """Both frames hold the same rows, repeats included."""
+    from collections import Counter
+
+    columns = expected.columns
+    g = Counter(tuple(r) for r in got.select(*columns).collect())
+    e = Counter(tuple(r) for r in expected.collect())
+    assert g == e, (sum((g - e).values()), sum((e - g).values()))

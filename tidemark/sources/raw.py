@@ -52,12 +52,18 @@ def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") ->
     )
 
 
+# Reading: an unquoted empty field is NULL and a quoted empty field ("") an empty string.
+# The parser hands unquoted empties over as the null marker, so the marker must be a
+# string that never occurs in data; NUL is used.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def csv_ingest(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV; fields may be empty (NULL) or hold quoted JSON spanning lines.
 
     With no schema the types are inferred, which costs an extra pass over the data; pass
     the declared schema in production.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
