@@ -138,9 +138,21 @@ def mrr_metrics(movements: DataFrame, by: Sequence | None = None) -> DataFrame:
 
 
 def closing_mrr(movements: DataFrame, by: Sequence | None = None) -> DataFrame:
-    """Total MRR of the last month in each group."""
+    """Total MRR of the last month in each group (per calendar year by default)."""
     by = list(by) if by is not None else [F.year("month_date").alias("year")]
-    return movements.groupBy(*by).agg(F.max_by("total_mrr", "month_date").alias("closing_mrr"))
+    return movements.groupBy(*by).agg(
+        F.max("month_date").alias("closing_month"),
+        F.max_by("total_mrr", "month_date").cast(MONEY).alias("closing_mrr"),
+    )
+
+
+def mrr_by_plan(mrr: DataFrame) -> DataFrame:
+    """Monthly recurring revenue split by plan: records, paying users and MRR."""
+    return mrr.groupBy("month_date", "plan").agg(
+        F.count(F.lit(1)).alias("subscriptions"),
+        F.countDistinct("user_id").alias("users"),
+        F.sum(F.coalesce("mrr", F.lit(0))).cast(MONEY).alias("mrr"),
+    )
 
 
 def ltv_metrics(ltv: DataFrame, by: Sequence = ("country",)) -> DataFrame:

@@ -857,3 +857,26 @@ SAMPLE_SIZE_PROGRESS_SQL = with_ctes(
              FROM rpt_experiment_results)""",
     "rpt_experiment_results",
 )
+
+
+# --- further reports ----------------------------------------------------------------------
+
+CLOSING_MRR_SQL = with_ctes(
+    """SELECT year(month_date)::INT AS year, max(month_date) AS closing_month,
+              arg_max(total_mrr, month_date)::DECIMAL(38,2) AS closing_mrr
+       FROM rpt_mrr_movements GROUP BY 1""",
+    "rpt_mrr_movements",
+)
+MRR_BY_PLAN_SQL = with_ctes(
+    """SELECT month_date, plan, count(*) AS subscriptions, count(DISTINCT user_id) AS users,
+              sum(coalesce(mrr, 0))::DECIMAL(38,2) AS mrr
+       FROM fct_mrr_by_month GROUP BY 1, 2""",
+    "fct_mrr_by_month",
+)
+FCT_EVENTS_LATEST_SQL = with_ctes(
+    """SELECT * EXCLUDE (rn) FROM (
+         SELECT *, row_number() OVER (PARTITION BY event_id
+                                      ORDER BY subscription_started_at DESC NULLS LAST, subscription_id) AS rn
+         FROM fct_events) WHERE rn = 1""",
+    "fct_events",
+)

@@ -330,6 +330,24 @@ def engagement_metrics(spark, data_dir):
     return metrics.engagement_metrics(_marts(spark, data_dir).rpt_user_engagement_score)
 
 
+def closing_mrr(spark, data_dir):
+    """Year-end recurring revenue: the last reported month's total in each year."""
+    return metrics.closing_mrr(_marts(spark, data_dir).rpt_mrr_movements)
+
+
+def mrr_by_plan(spark, data_dir):
+    """Recurring revenue per month and plan."""
+    return metrics.mrr_by_plan(_marts(spark, data_dir).fct_mrr_by_month)
+
+
+def fct_events_latest(spark, data_dir):
+    """The enriched events with one subscription per event: the latest started wins."""
+    m = _marts(spark, data_dir)
+    from tidemark.operators.users import fct_events as enrich
+
+    return enrich(m.events, m.users, m.subscriptions, on_overlap="latest")
+
+
 def time_frames(spark, data_dir):
     events = _marts(spark, data_dir).raw.events.dropDuplicates(["event_id"])
     framed = metrics.time_frames(events, "event_timestamp", "event")
