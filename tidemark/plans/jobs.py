@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import labels
+from pyspark.errors import AnalysisException
+
 from tidemark.operators import analyses, metrics, quality
+from tidemark.operators import users as user_ops
 from tidemark.plans.marts import DEFAULT_AS_OF, Marts
 from tidemark.session import configure
 from tidemark.sources import (
@@ -103,7 +106,7 @@ def row_count_drift(
         try:
             stored = spark.read.schema(schema).parquet(path)
             count = stored.agg(F.count(F.lit(1)).alias("previous_rows"))
-        except Exception:  # nothing stored yet
+        except AnalysisException:  # nothing stored yet
             count = spark.range(1).select(F.lit(0).cast("bigint").alias("previous_rows"))
         row = count.select(F.lit(name).alias("table_name"), "previous_rows")
         previous = row if previous is None else previous.unionByName(row)
@@ -343,9 +346,7 @@ def mrr_by_plan(spark, data_dir):
 def fct_events_latest(spark, data_dir):
     """The enriched events with one subscription per event: the latest started wins."""
     m = _marts(spark, data_dir)
-    from tidemark.operators.users import fct_events as enrich
-
-    return enrich(m.events, m.users, m.subscriptions, on_overlap="latest")
+    return user_ops.fct_events(m.events, m.users, m.subscriptions, on_overlap="latest")
 
 
 def time_frames(spark, data_dir):
