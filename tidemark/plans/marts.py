@@ -30,6 +30,9 @@ DEFAULT_AS_OF = "2026-01-01"
 
 STAGING_VIEWS = ("stg_users", "stg_events", "stg_subscriptions")
 
+# Staged inputs with exact repeats removed, as every mart reads them.
+DISTINCT_INPUTS = ("users", "events", "subscriptions")
+
 # Stored marts in dependency order.
 MART_TABLES = (
     "dim_users",
@@ -202,8 +205,14 @@ class Marts:
         return views
 
     def refresh(self, root: str | None = None) -> dict[str, DataFrame]:
-        """Publish the staging views and store every mart in dependency order."""
+        """Publish the staging views and store every mart in dependency order.
+
+        The staged inputs without repeats are stored first, so the marts read them
+        instead of each removing repeats from the raw tables again.
+        """
         published = self.publish_staging()
+        for name in DISTINCT_INPUTS:
+            self.__dict__[name] = publish_table(getattr(self, name), f"distinct_{name}", root)
         for name in MART_TABLES:
             published[name] = self.publish(name, root)
         return published
