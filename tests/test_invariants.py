@@ -133,3 +133,40 @@ def test_options_on_the_worked_case(spark):
     assert days.count() == m.fct_user_activity_by_date.count()
     signups = retention.rpt_retention_curves(m.fct_user_activity_by_date, m.users, denominator="signups")
     assert {r.weeks_since_cohort: r.retention_pct for r in signups.collect()} == {0: 20.0, 1: 60.0, 2: 20.0}
+
+
+def test_mart_report_agrees_with_each_check_alone(marts):
+    from tidemark.operators import quality
+    from tidemark.plans.marts import MART_TABLES
+
+    tables = {name: getattr(marts, name) for name in MART_TABLES}
+    report = {r.check_name: (r.failures, r.status) for r in marts.mart_quality_report().collect()}
+    assert len(report) == 48
+    for check in quality.MART_CHECKS:
+        df = tables[check.relation]
+        if check.test == "unique":
+            n = quality.check_unique(df, check.column).count()
+        elif check.test == "not_null":
+            n = quality.check_not_null(df, check.column).count()
+        else:
+            n = quality.check_accepted_values(df, check.column, check.values).count()
+        assert report[check.name] == (n, "pass" if n == 0 else check.severity), check.name
+
+
+def test_staging_report_finds_planted_faults(spark):
+    from tests.builders import event, raw_tables, sub
+    from tidemark.plans.marts import Marts
+
+    # Made-up rows with a repeated event id, a NULL time, an unknown user and a bad status.
+    raw = raw_tables(
+        spark,
+        [("u1", "2024-01-01 00:00:00", "organic", "US")],
+        [event("e1", "u1", "signup", None), event("e1", "u1", "signup", None), event("e2", "ghost", "upgrade", "2024-01-02 00:00:00")],
+        [sub("s1", "u1", "pro", 49, "2024-01-02 00:00:00", None)[:6] + ("expired",)],
+    )
+    report = {r.check_name: (r.failures, r.status) for r in Marts(raw).staging_quality_report().collect()}
+    assert report["unique_stg_events_event_id"] == (1, "error")
+    assert report["not_null_stg_events_event_at"] == (2, "warn")
+    assert report["relationships_stg_events_user_id"] == (1, "error")
+    assert report["accepted_values_stg_subscriptions_subscription_status"] == (1, "error")
+    assert report["unique_stg_users_user_id"] == (0, "pass")

@@ -256,23 +256,31 @@ def active_user_trends(activity: DataFrame) -> DataFrame:
     work is linear in user-days instead of ``L`` times larger.
     """
     days = _activity_days(activity)
-    nxt = F.lead("d").over(Window.partitionBy("user_id").orderBy("d"))
-    marked = days.withColumn("_next", nxt)
+    nxt = F.col("_next")
 
     def close(length: int) -> Column:
         end = F.date_add("d", length)
-        return F.when(F.col("_next").isNull(), end).otherwise(F.least(end, F.col("_next")))
+        return F.when(nxt.isNull(), end).otherwise(F.least(end, nxt))
 
+    marker = "struct<activity_date:date,_dau:int,_w:int,_m:int>"
     markers = (
-        marked.select(F.col("d").alias("activity_date"), F.lit(1).alias("_dau"), F.lit(1).alias("_w"), F.lit(1).alias("_m"))
-        .unionByName(marked.select(close(7).alias("activity_date"), F.lit(0).alias("_dau"), F.lit(-1).alias("_w"), F.lit(0).alias("_m")))
-        .unionByName(marked.select(close(30).alias("activity_date"), F.lit(0).alias("_dau"), F.lit(0).alias("_w"), F.lit(-1).alias("_m")))
+        days.withColumn("_next", F.lead("d").over(Window.partitionBy("user_id").orderBy("d")))
+        .select(
+            F.inline(
+                F.array(
+                    F.struct(F.col("d"), F.lit(1), F.lit(1), F.lit(1)).cast(marker),
+                    F.struct(close(7), F.lit(0), F.lit(-1), F.lit(0)).cast(marker),
+                    F.struct(close(30), F.lit(0), F.lit(0), F.lit(-1)).cast(marker),
+                )
+            )
+        )
         .groupBy("activity_date")
         .agg(F.sum("_dau").alias("_dau"), F.sum("_w").alias("_w"), F.sum("_m").alias("_m"))
     )
     running = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
+    active_dates = markers.where(F.col("_dau") > 0).select(F.col("activity_date").alias("d"))
     return (
-        _calendar(days)
+        _calendar(active_dates)
         .join(markers, "activity_date", "left")
         .select(
             "activity_date",

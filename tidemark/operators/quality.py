@@ -75,25 +75,49 @@ def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _relation_checks(df: DataFrame, unique: Check | None, not_null: list[Check]) -> DataFrame:
+    """One relation's uniqueness and not-NULL checks in a single pass.
+
+    With a uniqueness check the rows are grouped by its column once; the not-NULL counts
+    ride along as per-group sums.  The result is one row per check.
+    """
+    nulls = [F.count_if(F.col(c.column).isNull()).alias(f"_n{i}") for i, c in enumerate(not_null)]
+    if unique is None:
+        totals = df.agg(*nulls)
+        names = []
+    else:
+        key = F.col(unique.column)
+        per_key = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+        totals = per_key.agg(
+            F.count_if(F.col("_key").isNotNull() & (F.col("_rows") > 1)).alias("_u"),
+            *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(not_null))],
+        )
+        names = [(unique, "_u")]
+    names += [(c, f"_n{i}") for i, c in enumerate(not_null)]
+    stack = ", ".join(f"'{c.name}', `{col}`, '{c.severity}'" for c, col in names)
+    return totals.selectExpr(f"stack({len(names)}, {stack}) AS (check_name, failures, _severity)")
+
+
 def quality_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Failure count and outcome per check: ``pass``, else the check's severity.
 
     Unique and accepted-values checks count offending values; not-NULL and relationship
-    checks count offending rows.
+    checks count offending rows.  Each relation's first uniqueness check and its
+    not-NULL checks share one pass over the relation.
     """
     parts = []
-    not_null: dict[str, list[Check]] = {}
+    grouped: dict[str, dict] = {}
     for check in checks:
+        entry = grouped.setdefault(check.relation, {"unique": None, "not_null": []})
         if check.test == "not_null":
-            not_null.setdefault(check.relation, []).append(check)
+            entry["not_null"].append(check)
+        elif check.test == "unique" and entry["unique"] is None:
+            entry["unique"] = check
         else:
             parts.append(_failures(check, tables))
-    for relation, group in not_null.items():
-        counts = tables[relation].agg(
-            *[F.count_if(F.col(c.column).isNull()).alias(f"_c{i}") for i, c in enumerate(group)]
-        )
-        stack = ", ".join(f"'{c.name}', `_c{i}`, '{c.severity}'" for i, c in enumerate(group))
-        parts.append(counts.selectExpr(f"stack({len(group)}, {stack}) AS (check_name, failures, _severity)"))
+    for relation, entry in grouped.items():
+        if entry["unique"] is not None or entry["not_null"]:
+            parts.append(_relation_checks(tables[relation], entry["unique"], entry["not_null"]))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
