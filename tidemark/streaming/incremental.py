@@ -2,23 +2,34 @@
 
 Each batch of raw events is staged and de-duplicated, events already stored are dropped
 by an anti-join on ``(event_month, event_id)`` and the rest are enriched and appended.
-The table is partitioned by event month, so the anti-join reads only the months a batch
-touches (dynamic partition pruning).  Applying a batch twice appends nothing, and a
+The table is partitioned by event month (events without a time in a partition of their
+own), and the anti-join reads only the partitions of the months the batch touches: the
+batch's distinct months, bounded by the calendar, become a partition filter.  Applying a batch twice appends nothing, and a
 replayed event is skipped because its stored copy holds equal values, so the table
 always equals a full rebuild over the events seen so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.dates import month_start
 from tidemark.operators.staging import distinct_events, stg_events
 from tidemark.operators.users import FCT_EVENTS_COLUMNS, fct_events
 
 
+# Partition of events that carry no time.
+UNTIMED_MONTH = dt.date(1900, 1, 1)
+
+
+def event_month(at: Column | str = "event_at") -> Column:
+    return F.coalesce(month_start(at), F.lit(UNTIMED_MONTH))
+
+
 class IncrementalEventTable:
     """The enriched event table stored at ``path``."""
 
@@ -26,11 +37,12 @@ class IncrementalEventTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _stored_keys(self) -> DataFrame | None:
+    def _stored_keys(self, months: list) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path).select("event_month", "event_id")
+            stored = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        return stored.where(F.col("event_month").isin(months)).select("event_month", "event_id")
 
     def merge(self, raw_batch: DataFrame, users: DataFrame, subs: DataFrame) -> int:
         """Merge one batch of raw events; return the number of events newly stored.
@@ -38,20 +50,20 @@ class IncrementalEventTable:
         ``users`` and ``subs`` are the staged, de-duplicated user and subscription
         tables whose context the new events receive.
         """
-        staged = distinct_events(stg_events(raw_batch)).withColumn("event_month", month_start("event_at"))
-        stored = self._stored_keys()
+        staged = distinct_events(stg_events(raw_batch)).withColumn("event_month", event_month())
+        months = [r.event_month for r in staged.select("event_month").distinct().collect()]
+        stored = self._stored_keys(months)
         if stored is not None:
-            staged = staged.join(
-                stored, staged["event_month"].eqNullSafe(stored["event_month"]) & (staged["event_id"] == stored["event_id"]),
-                "left_anti",
-            )
+            staged = staged.join(stored, ["event_month", "event_id"], "left_anti")
         new_events = staged.drop("event_month")
-        enriched = fct_events(new_events, users, subs).withColumn("event_month", month_start("event_at"))
+        enriched = fct_events(new_events, users, subs).withColumn("event_month", event_month())
         enriched = enriched.cache()
         try:
             added = enriched.select("event_id").distinct().count()
             if added:
-                enriched.write.mode("append").partitionBy("event_month").parquet(self.path)
+                # Rebalance by month so each month gets a few well-sized files per batch;
+                # adaptive execution splits a month that is too large for one file.
+                enriched.hint("rebalance", "event_month").write.mode("append").partitionBy("event_month").parquet(self.path)
         finally:
             enriched.unpersist()
         return added
