@@ -37,6 +37,21 @@ def month_lag(start: Column | str, end: Column | str) -> Column:
     return (month_index(end) - month_index(start)).cast("bigint")
 
 
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Computed from calendar fields, so the result never depends on the session's zone
+    (casting to a zoned timestamp would merge or reorder times near clock changes).
+    """
+    c = _c(col)
+    return (
+        F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 86_400_000_000
+        + F.hour(c).cast("long") * 3_600_000_000
+        + F.minute(c).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    )
+
+
 def week_start(col: Column | str) -> Column:
     """Monday of the week containing the instant, as a date."""
     return F.trunc(F.to_date(_c(col)), "week")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import as_of_date, day_lag
+from tidemark.functions.dates import as_of_date, day_lag, epoch_micros
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -41,11 +41,11 @@ CURRENT_COLUMNS = (
 def _current_order() -> F.Column:
     """Sort key whose minimum is the current record: open first, latest start, smallest id.
 
-    Times are compared as microseconds in the session's UTC zone, negated for latest first.
+    Start times are compared as negated microseconds, so the latest sorts first.
     """
     return F.struct(
         F.col("subscription_ended_at").isNotNull(),
-        -F.unix_micros(F.col("subscription_started_at").cast("timestamp")),
+        -epoch_micros("subscription_started_at"),
         F.col("subscription_id"),
     )
 
