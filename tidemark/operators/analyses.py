@@ -470,9 +470,11 @@ def user_segments(users: DataFrame, subs: DataFrame) -> DataFrame:
 def retention_by_segment(activity: DataFrame, users: DataFrame, subs: DataFrame) -> DataFrame:
     segments = user_segments(users, subs)
     sizes = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("segment_users"))
+    # One row per user and week before the join, so a heavy user is at most one row a week.
     active = (
         activity.where(F.col("weeks_since_cohort") >= 0)
         .select("user_id", "weeks_since_cohort")
+        .distinct()
         .join(segments, "user_id")
         .groupBy("segment", "weeks_since_cohort")
         .agg(F.countDistinct("user_id").alias("active_users"))
