@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+
+from pyspark.errors import AnalysisException
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpoint_for(spark: SparkSession, target: str) -> str:
-    """The checkpoint of the stream writing ``target``; one checkpoint per output."""
-    tag = hashlib.sha1(target.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/{tag}"
+    """The checkpoint of the stream writing ``target``; one checkpoint per output.
+
+    The location is recorded inside the output (in ``_checkpoint``, which readers skip),
+    so a rerun resumes the same stream, and a new or re-created output always starts a
+    new checkpoint instead of resuming one that belongs to rows no longer there.
+    """
+    marker = f"{target.rstrip('/')}/_checkpoint"
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        pass
+    tag = hashlib.sha1(target.rstrip("/").encode()).hexdigest()[:12]
+    location = f"{checkpoint_root(spark)}/{tag}-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(location,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
+    return location
 
 
 def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
