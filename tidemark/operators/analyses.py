@@ -92,13 +92,12 @@ def channel_value(dim: DataFrame) -> DataFrame:
 
 
 def early_event_reach(fct: DataFrame, days: int = 7) -> DataFrame:
-    return (
-        fct.where(F.col("days_since_signup") <= days)
-        .groupBy("event_name")
-        .agg(
-            F.countDistinct("user_id").alias("unique_users"),
-            F.countDistinct("event_id").alias("total_events"),
-        )
+    """Users and events per name within ``days`` of signup.  Each event is kept once
+    (overlapping subscriptions repeat it), leaving a single distinct count."""
+    early = fct.where(F.col("days_since_signup") <= days).select("event_name", "user_id", "event_id").distinct()
+    return early.groupBy("event_name").agg(
+        F.countDistinct("user_id").alias("unique_users"),
+        F.count(F.lit(1)).alias("total_events"),
     )
 
 

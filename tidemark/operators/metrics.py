@@ -49,15 +49,26 @@ def user_metrics(dim: DataFrame, by: Sequence = ("acquisition_channel",)) -> Dat
     )
 
 
-def _event_measures() -> list[Column]:
+def _event_measures(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Event measures per group without expanding the events for two distinct counts.
+
+    Events are first reduced to one row per group, user and event name, combined
+    map-side; users and names are then counted on that much smaller table.
+    """
+    by = list(by)
+    reduced = events.groupBy(*by, "user_id", "event_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("days_since_signup").alias("_days"),
+        F.count("days_since_signup").alias("_timed"),
+    )
     name = F.col("event_name")
-    return [
-        F.count(F.lit(1)).alias("count"),
+    return reduced.groupBy(*by).agg(
+        F.sum("_n").cast("bigint").alias("count"),
         F.countDistinct("user_id").alias("unique_users"),
         F.countDistinct("event_name").alias("unique_event_types"),
-        *[F.count_if(name == n).alias(m) for m, n in EVENT_COUNTS],
-        F.avg("days_since_signup").alias("avg_days_since_signup"),
-    ]
+        *[F.sum(F.when(name == n, F.col("_n")).otherwise(0)).cast("bigint").alias(m) for m, n in EVENT_COUNTS],
+        F.try_divide(F.sum("_days").cast("double"), F.sum("_timed")).alias("avg_days_since_signup"),
+    )
 
 
 def distinct_fact_events(fct: DataFrame) -> DataFrame:
@@ -65,17 +76,21 @@ def distinct_fact_events(fct: DataFrame) -> DataFrame:
     return fct.dropDuplicates(["event_id"])
 
 
-def event_metrics(fct: DataFrame, by: Sequence | None = None) -> DataFrame:
-    by = list(by) if by is not None else [month_start("event_at").alias("event_month")]
-    return distinct_fact_events(fct).groupBy(*by).agg(*_event_measures())
+def event_metrics(fct: DataFrame, by: Sequence[str] = ("event_month",)) -> DataFrame:
+    """Event measures per group of column names (``event_month`` by default; add other
+    derived columns, such as the frames of :func:`time_frames`, before calling)."""
+    events = distinct_fact_events(fct)
+    if "event_month" in by and "event_month" not in events.columns:
+        events = events.withColumn("event_month", month_start("event_at"))
+    return _event_measures(events, by)
 
 
-def event_metrics_by_user(fct: DataFrame, dim: DataFrame, by: Sequence = ("acquisition_channel",)) -> DataFrame:
+def event_metrics_by_user(fct: DataFrame, dim: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
     """Event measures grouped by attributes of the firing user; orphan events stay in the
     NULL group."""
     events = distinct_fact_events(fct).select("event_id", "user_id", "event_name", "days_since_signup")
-    attrs = dim.select("user_id", *[c for c in by if isinstance(c, str)])
-    return events.join(attrs, "user_id", "left").groupBy(*by).agg(*_event_measures())
+    attrs = dim.select("user_id", *by)
+    return _event_measures(events.join(attrs, "user_id", "left"), by)
 
 
 def user_event_metrics(dim: DataFrame, fct: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:

@@ -158,16 +158,19 @@ def event_diversity(events: DataFrame, activity: DataFrame, days: int = 30, coun
     """
     latest = activity.agg(F.max("user_activity_date")).scalar()
     recent = F.col("event_at") >= _window_start(latest, days)
-    recent_total = F.count_if(recent) if count_recent_events else F.max(recent).cast("bigint")
-    return (
+    # One row per user and name first (combined map-side), so the distinct name counts
+    # are plain counts and the events are never expanded.
+    per_name = (
         events.where(F.col("event_at").isNotNull())
-        .groupBy("user_id")
-        .agg(
-            F.countDistinct("event_name").alias("unique_events_all_time"),
-            F.count(F.lit(1)).alias("total_events_all_time"),
-            F.countDistinct(F.when(recent, F.col("event_name"))).alias("unique_events_l30d"),
-            recent_total.alias("total_events_l30d"),
-        )
+        .groupBy("user_id", "event_name")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if(recent).alias("_recent"))
+    )
+    recent_total = F.sum("_recent") if count_recent_events else F.max(F.col("_recent") > 0).cast("bigint")
+    return per_name.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("unique_events_all_time"),
+        F.sum("_n").cast("bigint").alias("total_events_all_time"),
+        F.count_if(F.col("_recent") > 0).alias("unique_events_l30d"),
+        recent_total.cast("bigint").alias("total_events_l30d"),
     )
 
 
