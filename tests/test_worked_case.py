@@ -81,9 +81,9 @@ def test_overlapping_subscriptions_repeat_an_event_unless_latest_is_asked(spark,
         )
     )
     subs = marts.subscriptions.unionByName(extra)
-    all_rows = users.fct_events(marts.events, marts.users, subs).where(F.col("event_id") == "e4")
+    all_rows = users.fct_events(marts.events_full, marts.users, subs).where(F.col("event_id") == "e4")
     assert sorted(r.subscription_id for r in all_rows.collect()) == ["s1", "s8"]
-    latest = users.fct_events(marts.events, marts.users, subs, on_overlap="latest").where(F.col("event_id") == "e4")
+    latest = users.fct_events(marts.events_full, marts.users, subs, on_overlap="latest").where(F.col("event_id") == "e4")
     assert [r.subscription_id for r in latest.collect()] == ["s1"]
 
 

@@ -62,6 +62,20 @@ def distinct_events(staged: DataFrame) -> DataFrame:
     return distinct_by_key(staged, "event_id")
 
 
+# The event columns every mart but the enriched event fact needs.
+CORE_EVENT_COLUMNS = ("event_id", "user_id", "event_at", "event_name", "experiment_variant")
+
+
+def distinct_core_events(staged: DataFrame) -> DataFrame:
+    """Staged events without repeats, narrowed to the columns the marts read.
+
+    Rows equal in ``event_id`` are copies, so a distinct over these columns keeps one
+    row per event.  It plans as a hash aggregate and leaves the JSON properties out of
+    the shuffle.
+    """
+    return staged.select(*CORE_EVENT_COLUMNS).distinct()
+
+
 def distinct_subscriptions(staged: DataFrame) -> DataFrame:
     return distinct_by_key(staged, "subscription_id")
 

@@ -346,7 +346,7 @@ def mrr_by_plan(spark, data_dir):
 def fct_events_latest(spark, data_dir):
     """The enriched events with one subscription per event: the latest started wins."""
     m = _marts(spark, data_dir)
-    return user_ops.fct_events(m.events, m.users, m.subscriptions, on_overlap="latest")
+    return user_ops.fct_events(m.events_full, m.users, m.subscriptions, on_overlap="latest")
 
 
 def time_frames(spark, data_dir):

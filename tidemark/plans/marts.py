@@ -31,7 +31,7 @@ DEFAULT_AS_OF = "2026-01-01"
 STAGING_VIEWS = ("stg_users", "stg_events", "stg_subscriptions")
 
 # Staged inputs with exact repeats removed, as every mart reads them.
-DISTINCT_INPUTS = ("users", "events", "subscriptions")
+DISTINCT_INPUTS = ("users", "events_full", "subscriptions")
 
 # Stored marts in dependency order.
 MART_TABLES = (
@@ -88,9 +88,17 @@ class Marts:
         return staging.distinct_users(self.stg_users)
 
     @cached_property
-    def events(self) -> DataFrame:
+    def events_full(self) -> DataFrame:
+        """Every staged event column, repeats removed; read by the enriched event fact."""
         return staging.distinct_events(self.stg_events)
 
+    @cached_property
+    def events(self) -> DataFrame:
+        """The event columns the other marts read, repeats removed."""
+        if "events_full" in self.__dict__:
+            return self.events_full.select(*staging.CORE_EVENT_COLUMNS)
+        return staging.distinct_core_events(self.stg_events)
+
     @cached_property
     def subscriptions(self) -> DataFrame:
         return staging.distinct_subscriptions(self.stg_subscriptions)
@@ -102,7 +110,7 @@ class Marts:
 
     @cached_property
     def fct_events(self) -> DataFrame:
-        return users.fct_events(self.events, self.users, self.subscriptions)
+        return users.fct_events(self.events_full, self.users, self.subscriptions)
 
     # revenue
     @cached_property
@@ -213,6 +221,7 @@ class Marts:
         published = self.publish_staging()
         for name in DISTINCT_INPUTS:
             self.__dict__[name] = publish_table(getattr(self, name), f"distinct_{name}", root)
+        self.__dict__.pop("events", None)
         for name in MART_TABLES:
             published[name] = self.publish(name, root)
         return published
