@@ -155,3 +155,13 @@ def test_zero_error_is_not_significant(spark):
     arms = spark.createDataFrame([(0.0, 30, 0.0, 30)], "a_conversion_rate double, a_total_users long, b_conversion_rate double, b_total_users long")
     r = experiments.two_proportion_test(arms).collect()[0]
     assert r.z_score is None and r.is_statistically_significant is False and r.winner == "Tie"
+
+
+def test_unfilled_arms_land_on_a_goal_without_name(marts):
+    rates = experiments.variant_conversion_rates(marts.assignments, marts.fct_experiment_conversions, fill_empty_arms=False)
+    rows = {r.conversion_event: r for r in experiments.rpt_experiment_results(rates).collect()}
+    assert sorted(rows, key=str) == sorted(["feature_a_used", "feature_b_used", "upgrade", None], key=str)
+    b = rows["feature_b_used"]
+    assert b.b_conversion_rate is None and b.winner == "Tie" and b.a_conversion_rate == 0.5
+    assert rows[None].a_total_users is None and rows[None].b_total_users == 1
+    assert math.isclose(rows["upgrade"].z_score, 1.414214, abs_tol=1e-6)

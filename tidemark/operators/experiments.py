@@ -91,9 +91,13 @@ def _with_goals(arms: DataFrame, conversions: DataFrame, goals) -> DataFrame:
     return listed.join(F.broadcast(_goals_seen(conversions)), "conversion_event")
 
 
-def variant_conversion_rates(assignments: DataFrame, conversions: DataFrame, goals=GOALS) -> DataFrame:
+def variant_conversion_rates(
+    assignments: DataFrame, conversions: DataFrame, goals=GOALS, fill_empty_arms: bool = True
+) -> DataFrame:
     """Per variant in assignments and goal seen in conversions: users, conversions, rate,
     mean and exact median days.  A goal without conversions in an arm still has a row.
+    With ``fill_empty_arms=False`` such a row carries a NULL goal instead, as models
+    that take the goal from the conversion side of the join produce.
 
     The median is exact: Spark keeps a count per distinct value, and day lags take few
     distinct values, so the aggregate stays small whatever the row count.
@@ -105,9 +109,12 @@ def variant_conversion_rates(assignments: DataFrame, conversions: DataFrame, goa
         F.avg("days_to_conversion").alias("avg_days_to_conversion"),
         F.median("days_to_conversion").cast("double").alias("median_days_to_conversion"),
     )
+    goal = F.col("conversion_event")
+    if not fill_empty_arms:
+        goal = F.when(F.col("converted_users").isNotNull(), goal)
     return grid.join(stats, ["experiment_variant", "conversion_event"], "left").select(
         "experiment_variant",
-        "conversion_event",
+        goal.alias("conversion_event"),
         "total_users",
         F.coalesce("converted_users", F.lit(0)).cast("bigint").alias("converted_users"),
         (F.coalesce("converted_users", F.lit(0)).cast("double") / F.col("total_users")).alias("conversion_rate"),
