@@ -170,3 +170,13 @@ def test_staging_report_finds_planted_faults(spark):
     assert report["relationships_stg_events_user_id"] == (1, "error")
     assert report["accepted_values_stg_subscriptions_subscription_status"] == (1, "error")
     assert report["unique_stg_users_user_id"] == (0, "pass")
+
+
+def test_hot_users_are_split_without_changing_results(marts):
+    from tests.frames import assert_same_multiset
+    from tidemark.operators import users
+
+    hot = marts.events_full.groupBy("user_id").count().where(F.col("count") > 100).count()
+    assert hot >= 1
+    salted = users.fct_events(marts.events_full, marts.users, marts.subscriptions, hot_user_events=100, salts=8)
+    assert_same_multiset(salted, marts.fct_events)

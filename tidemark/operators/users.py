@@ -182,8 +182,30 @@ FCT_EVENTS_COLUMNS = [
 ]
 
 
+# Users with more events than this are hot: their events are spread over ``HOT_SALTS``
+# join partitions.  The hot set holds at most (events / threshold) ids, so it is
+# broadcast with a proven bound.
+HOT_USER_EVENTS = 1_000_000
+HOT_SALTS = 32
+
+
+def _salted(df: DataFrame, hot: DataFrame, key: str, salts: int, spread: bool) -> DataFrame:
+    """Tag rows of hot users with a salt: events spread by id, context rows replicated."""
+    tagged = df.join(F.broadcast(hot.select(F.col("user_id").alias(key), F.lit(True).alias("_hot"))), key, "left")
+    if spread:
+        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("event_id"), F.lit(salts))).otherwise(F.lit(0))
+        return tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return tagged.withColumn("_salt", F.explode(replicas)).drop("_hot")
+
+
 def fct_events(
-    events: DataFrame, users: DataFrame, subs: DataFrame, on_overlap: str = "all"
+    events: DataFrame,
+    users: DataFrame,
+    subs: DataFrame,
+    on_overlap: str = "all",
+    hot_user_events: int = HOT_USER_EVENTS,
+    salts: int = HOT_SALTS,
 ) -> DataFrame:
     """Every event with its user's context and the subscription in force when it fired.
 
@@ -191,21 +213,33 @@ def fct_events(
     ``event_at < end`` or the end is NULL.  An event inside two overlapping subscriptions
     yields two rows (``on_overlap="all"``); ``on_overlap="latest"`` keeps only the one
     that started last.  Events matching none, NULL times included, keep one row with NULL
-    subscription columns.  The join is an equi-join on ``user_id`` with the range as a
-    join condition, so it plans as a sort-merge or hash join, never a nested loop.
+    subscription columns.  Both joins are equi-joins on ``(user_id, salt)`` with the range
+    as a join condition, so they plan as sort-merge or hash joins, never a nested loop.
+    A user holding a large share of all events is split over ``salts`` partitions instead
+    of landing in one task; everyone else has salt 0 and no replicated rows.
     """
-    s = subs.select(
-        F.col("user_id").alias("_s_user_id"),
-        "subscription_id",
-        F.col("plan").alias("subscription_plan"),
-        "subscription_status",
-        "subscription_started_at",
-        "subscription_ended_at",
-        "monthly_revenue_usd",
-    )
-    e = events_with_users(events, users)
+    hot = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_user_events)
+    e = _salted(events, hot, "user_id", salts, spread=True)
+    u = _salted(users.select("user_id", "signed_up_at", "acquisition_channel", "country"), hot, "user_id", salts, spread=False)
+    s = _salted(
+        subs.select(
+            F.col("user_id").alias("_s_user_id"),
+            "subscription_id",
+            F.col("plan").alias("subscription_plan"),
+            "subscription_status",
+            "subscription_started_at",
+            "subscription_ended_at",
+            "monthly_revenue_usd",
+        ),
+        hot,
+        "_s_user_id",
+        salts,
+        spread=False,
+    ).withColumnRenamed("_salt", "_s_salt")
+    e = e.join(u, ["user_id", "_salt"], "left")
     cond = (
         (e["user_id"] == s["_s_user_id"])
+        & (e["_salt"] == s["_s_salt"])
         & (s["subscription_started_at"] <= e["event_at"])
         & (s["subscription_ended_at"].isNull() | (e["event_at"] < s["subscription_ended_at"]))
     )
