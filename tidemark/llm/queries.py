@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.columns import text_or_empty
 from tidemark.llm.decontaminate import find_contamination
 from tidemark.llm.language_id import identify_languages, train_language_model
+from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.line_dedup import drop_shared_lines
+from tidemark.llm.lm_score import score_documents
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import quality_verdicts
 from tidemark.llm.storage import read_table
 
 
@@ -45,3 +49,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it passes the quality rules."""
+    found = quality_verdicts(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    found = scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return found.withColumns(joined)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt into training sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document."""
+    return score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
