@@ -14,6 +14,7 @@ from tidemark.llm.lm_score import score_documents
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import quality_verdicts
 from tidemark.llm.storage import read_table
+from tidemark.llm.suffix_dedup import remove_repeats
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,9 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of the whole corpus predicts each document."""
     return score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once in the corpus."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
