@@ -11,6 +11,7 @@ from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.line_dedup import drop_shared_lines
 from tidemark.llm.lm_score import score_documents
+from tidemark.llm.near_dedup import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import quality_verdicts
 from tidemark.llm.storage import read_table
@@ -80,3 +81,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once in the corpus."""
     found = remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their word pairs."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
