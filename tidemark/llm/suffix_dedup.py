@@ -26,8 +26,10 @@ from tidemark.llm.storage import stored
 from tidemark.llm.suffix_anchors import rolling_hashes, segments
 
 WINDOW_BYTES = 200
-#: Different surroundings of one anchor that are compared in one task.
-LARGE_ANCHOR = 2000
+#: Surroundings of one anchor that one task sorts; they take about 100 MB.
+LARGE_ANCHOR = 20_000
+#: Bytes by which suffixes are sorted at a time.
+KEY_BYTES = 40
 _SLICE_BYTES = 4_000_000
 _SORT_BYTES = 300_000
 
@@ -106,6 +108,26 @@ def _pieces(placed: DataFrame, window: int) -> DataFrame:
     return placed.mapInArrow(cut, schema)
 
 
+def _tied_suffixes(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
+    """Which suffixes of ``data`` share their first ``window`` bytes with another.
+
+    A multikey sort: by the first bytes, then further in only where these are equal.
+    """
+    width = min(KEY_BYTES, window)
+    keys = np.lib.stride_tricks.sliding_window_view(data, width)
+    tied = np.arange(len(suffixes))
+    group = np.zeros(len(suffixes), np.int64)
+    for depth in range(0, window, width):
+        key = keys[suffixes[tied] + min(depth, window - width)].view(f"S{width}").ravel()
+        order = np.argsort(key)
+        order = order[np.argsort(group[order], kind="stable")]
+        tied, key, group = tied[order], key[order], group[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (group[1:] != group[:-1]))
+        shared = ~(new & np.append(new[1:], True))
+        tied, group = tied[shared], np.cumsum(new)[shared]
+    return tied
+
+
 def _sorted_repeats(pieces: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort all suffixes of ``pieces`` by their first ``window`` bytes; runs equal to another's."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -113,12 +135,9 @@ def _sorted_repeats(pieces: list[bytes], window: int) -> tuple[np.ndarray, np.nd
     counts = sizes - window + 1
     owner = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    suffixes = np.lib.stride_tricks.sliding_window_view(data, window)[(np.cumsum(sizes) - sizes)[owner] + offset]
-    order = np.argsort(suffixes.view(f"S{window}").ravel())
-    same = (suffixes[order[1:]] == suffixes[order[:-1]]).all(axis=1)
-    repeated = np.zeros(len(order), bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
+    suffixes = (np.cumsum(sizes) - sizes)[owner] + offset
+    repeated = np.zeros(len(suffixes), bool)
+    repeated[_tied_suffixes(data, suffixes, window)] = True
     places = np.flatnonzero(repeated)
     first = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(owner[places], prepend=-1) != 0))
     return owner[places[first]], offset[places[first]], np.diff(np.append(first, len(places)))
