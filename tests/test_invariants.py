@@ -178,5 +178,5 @@ def test_hot_users_are_split_without_changing_results(marts):
 
     hot = marts.events_full.groupBy("user_id").count().where(F.col("count") > 100).count()
     assert hot >= 1
-    salted = users.fct_events(marts.events_full, marts.users, marts.subscriptions, hot_user_events=100, salts=8)
+    salted = users.fct_events(marts.events_full, marts.users, marts.subscriptions, hot_user_events=100)
     assert_same_multiset(salted, marts.fct_events)

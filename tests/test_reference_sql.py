@@ -12,7 +12,7 @@ BATCH_JOBS = sorted(
     for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name)) and hasattr(expected_sql, name.upper() + "_SQL")
 )
-STREAM_JOBS = ["event_stream_ingest", "streaming_daily_event_counts"]
+STREAM_JOBS = ["event_stream_ingest", "streaming_daily_event_counts", "incremental_fct_events"]
 
 
 SAMPLES = ["sf0.01", "odd"]

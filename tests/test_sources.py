@@ -16,6 +16,7 @@ from tidemark.sources import (
     create_if_absent,
     csv_export,
     csv_ingest,
+    old_versions,
     publish_table,
     read_raw,
 )
@@ -62,6 +63,13 @@ def test_create_if_absent_stores_once(spark, scratch):
     assert sorted(r.x for r in create_if_absent(second, path).collect()) == [1, 1, 2]
 
 
+def test_an_interrupted_load_does_not_count_as_stored(spark, scratch):
+    path = os.path.join(fresh(scratch), "t")
+    os.makedirs(os.path.join(path, "_temporary", "0"))
+    os.makedirs(os.path.join(path, "v20240101T000000000000-interrupted"))
+    assert create_if_absent(spark.createDataFrame([(1,), (2,)], "x int"), path).count() == 2
+
+
 def test_raw_ingest_rerun_reports_the_stored_rows(spark, scratch):
     root = fresh(scratch)
     once = {r.table_name: r.rows_stored for r in jobs.raw_ingest(spark, data_dir("sf0.001"), root).collect()}
@@ -77,10 +85,27 @@ def test_row_count_drift_flags_a_shrinking_table(spark, scratch):
     assert all(r.flagged and r.drop_pct > 10 for r in drift.values())
     same = {r.table_name: r for r in jobs.row_count_drift(spark, data_dir("sf0.01"), root).collect()}
     assert all(r.drop_pct == 0.0 and not r.flagged for r in same.values())
+    given = dict.fromkeys(same, 10**6)
+    told = {r.table_name: r for r in jobs.row_count_drift(spark, data_dir("sf0.01"), root, previous_rows=given).collect()}
+    assert all(r.previous_rows == 10**6 and r.flagged for r in told.values())
     never = {r.table_name: r for r in jobs.row_count_drift(spark, data_dir("sf0.01"), fresh(scratch)).collect()}
     assert all(r.previous_rows == 0 and r.drop_pct is None and not r.flagged for r in never.values())
 
 
+def test_row_count_drift_compares_with_the_latest_load(spark, scratch):
+    root = fresh(scratch)
+    jobs.raw_ingest(spark, data_dir("sf0.001"), root)
+    jobs.raw_ingest(spark, data_dir("sf0.01"), root)
+    drift = jobs.row_count_drift(spark, data_dir("sf0.001"), root).collect()
+    assert all(r.flagged for r in drift)
+
+
+def test_audited_append_job_reports_its_rows(spark, scratch):
+    target = os.path.join(fresh(scratch), "events")
+    batch = jobs.audited_append(spark, data_dir("sf0.001"), target=target)
+    assert jobs.last_load_counts(spark, f"{target}_log") == {"raw_events": batch.count()}
+
+
 def test_audited_append_keeps_earlier_batches(spark, scratch):
     target = os.path.join(fresh(scratch), "events")
     events = awkward_events(spark)
@@ -100,6 +125,8 @@ def test_publish_table_replaces_what_readers_see_without_touching_old_versions(s
     assert sorted(r.x for r in spark.table("numbers").collect()) == [2, 3]
     assert v2.count() == 2 and len(os.listdir(os.path.join(root, "numbers"))) == 2
     assert v1.count() == 1
+    assert spark.newSession().table("numbers").count() == 2
+    assert len(old_versions(spark, "numbers", root)) == 1
 
 
 def test_raw_tables_keep_declared_types(spark):

@@ -6,11 +6,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tests.builders import event, raw_tables, sub
 from tests.conftest import data_dir
 from tests.frames import assert_same_multiset
 from tidemark.operators.staging import distinct_events, stg_events
+from tidemark.plans.jobs import source_namespace
 from tidemark.plans.marts import Marts
 from tidemark.sources import read_raw
+from tidemark.streaming import jobs as stream_jobs
 from tidemark.streaming import (
     IncrementalEventTable,
     daily_event_counts,
@@ -101,9 +104,35 @@ def test_incremental_merge_equals_a_full_rebuild(spark, scratch):
     raw = marts.raw.events
     early = raw.where(t < F.lit("2025-01-01").cast("timestamp_ntz"))
     late = raw.where((t >= F.lit("2025-01-01").cast("timestamp_ntz")) | t.isNull())
-    assert table.merge(late, marts.users, marts.subscriptions) > 0
-    assert table.merge(early, marts.users, marts.subscriptions) > 0
-    assert table.merge(late, marts.users, marts.subscriptions) == 0
-    got, full = table.table(), marts.fct_events
-    assert got.count() == full.count()
-    assert_same_multiset(got, full)
+    assert table.merge(late) > 0
+    assert table.merge(early) > 0
+    assert table.merge(late) == 0
+    assert_same_multiset(table.enriched(marts.users, marts.subscriptions), marts.fct_events)
+
+
+def test_merged_events_follow_later_changes_of_subscriptions(spark, scratch):
+    # Made-up records: the subscription ends after its event was merged.
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    users = [("u1", "2024-01-01 00:00:00", "organic", "US")]
+    first, second = (event("e1", "u1", "upgrade", "2024-01-10 00:00:00"), event("e2", "u1", "cancel", "2024-03-01 00:00:00"))
+    before = Marts(raw_tables(spark, users, [first], [sub("s1", "u1", "pro", 49, "2024-01-10 00:00:00", None)]))
+    ended = sub("s1", "u1", "pro", 49, "2024-01-10 00:00:00", "2024-03-01 00:00:00")
+    after = Marts(raw_tables(spark, users, [first, second], [ended]))
+    table = IncrementalEventTable(spark, os.path.join(root, "fct"))
+    assert table.merge(before.raw.events) == 1
+    assert table.merge(after.raw.events) == 1
+    got = table.enriched(after.users, after.subscriptions)
+    assert_same_multiset(got, after.fct_events)
+    assert {r.event_id: r.subscription_status for r in got.collect()} == {"e1": "canceled", "e2": None}
+
+
+def test_streams_read_a_folder_given_as_a_uri(spark, scratch):
+    root = tempfile.mkdtemp(prefix="run-", dir=scratch)
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_events")
+    raw.repartition(3).write.parquet(os.path.join(root, "raw_events.parquet"))
+    counts = []
+    for i, folder in enumerate((root, f"file://{root}")):
+        target, checkpoint = os.path.join(root, f"out{i}"), os.path.join(root, f"cp{i}")
+        counts.append(stream_jobs.event_stream_ingest(spark, folder, target, checkpoint).count())
+    assert counts[0] == counts[1] > 0
+    assert source_namespace(spark, root) == source_namespace(spark, f"file://{root}/")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import labels
+from tidemark.functions.dates import month_lag, month_start, week_start
 from tidemark.functions.stats import Z_95, Z_POWER_80
 from tidemark.operators.staging import paid_subscriptions
 
@@ -87,7 +88,7 @@ def channel_value(dim: DataFrame) -> DataFrame:
     return dim.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("user_lifecycle_stage") == "active").alias("active_users"),
-        F.avg(F.coalesce("lifetime_revenue_usd", F.lit(0))).cast("double").alias("avg_ltv"),
+        F.avg(F.coalesce("lifetime_revenue_usd", F.lit(0)).cast("double")).alias("avg_ltv"),
     )
 
 
@@ -120,7 +121,7 @@ def recent_mrr(movements: DataFrame, n: int = 6) -> DataFrame:
 def ltv_by_channel(ltv: DataFrame) -> DataFrame:
     return ltv.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("ltv").cast("double").alias("avg_ltv"),
+        F.avg(F.col("ltv").cast("double")).alias("avg_ltv"),
         F.avg("arpu").alias("avg_arpu"),
         F.avg("lifetime_months").cast("double").alias("avg_lifetime"),
         F.sum("ltv").cast(MONEY).alias("total_ltv"),
@@ -529,3 +530,88 @@ def row_count_drift(
         drop.alias("drop_pct"),
         F.coalesce(drop > max_drop_pct, F.lit(False)).alias("flagged"),
     )
+
+
+def top_events(events: DataFrame) -> DataFrame:
+    """Event names by the number of users who ever fired them; equal counts share a rank."""
+    per_user = events.groupBy("event_name", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_user.groupBy("event_name").agg(
+        F.count("user_id").alias("unique_users"), F.sum("_n").alias("total_events")
+    )
+    rank = F.rank().over(Window.orderBy(F.desc("unique_users"))).cast("bigint")
+    return totals.select("event_name", rank.alias("user_rank"), "unique_users", "total_events")
+
+
+def signup_trends(users: DataFrame) -> DataFrame:
+    """Signups per week (from Monday) and channel, with the week's total on each row."""
+    weekly = users.groupBy(
+        week_start("signed_up_at").alias("signup_week"), "acquisition_channel"
+    ).agg(F.count(F.lit(1)).alias("signups"))
+    return weekly.withColumn("week_signups", F.sum("signups").over(Window.partitionBy("signup_week")))
+
+
+def milestone_histogram(funnel: DataFrame) -> DataFrame:
+    """Users per number of days from signup to onboarding (activation) and to upgrade (conversion)."""
+    lags = F.create_map(
+        F.lit("activation"), F.col("days_to_onboarding"), F.lit("conversion"), F.col("days_to_upgrade")
+    )
+    return (
+        funnel.select(F.explode(lags).alias("milestone", "days"))
+        .where(F.col("days").isNotNull())
+        .groupBy("milestone", F.col("days").cast("bigint").alias("days"))
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+
+
+def ltv_by_cohort(ltv: DataFrame) -> DataFrame:
+    """Lifetime value per signup month and channel."""
+    return ltv.groupBy("cohort_month", "acquisition_channel").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg(F.col("ltv").cast("double")).alias("avg_ltv"),
+        F.coalesce(F.sum("ltv"), F.lit(0)).cast(MONEY).alias("total_ltv"),
+    )
+
+
+def cohort_revenue_curve(users: DataFrame, mrr: DataFrame) -> DataFrame:
+    """Revenue of each signup month's users by months since, up to the last month with revenue data.
+
+    Revenue from before the signup month counts in month 0; months without revenue have 0.
+    """
+    cohort = month_start("signed_up_at").alias("cohort_month")
+    sizes = users.groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_users"))
+    last = mrr.agg(F.max("month_date")).scalar()
+    months = F.sequence(F.lit(0), month_lag("cohort_month", last).cast("int"))
+    grid = sizes.where(F.col("cohort_month") <= last).withColumn("months_since_signup", F.explode(months).cast("bigint"))
+    since = F.greatest(month_lag("cohort_month", "month_date"), F.lit(0).cast("bigint"))
+    monthly = (
+        mrr.select("user_id", "month_date", "mrr")
+        .join(users.select("user_id", cohort), "user_id")
+        .groupBy("cohort_month", since.alias("months_since_signup"))
+        .agg(F.sum("mrr").alias("_mrr"))
+    )
+    so_far = Window.partitionBy("cohort_month").orderBy("months_since_signup")
+    return (
+        grid.join(monthly, ["cohort_month", "months_since_signup"], "left")
+        .withColumn("mrr", F.coalesce("_mrr", F.lit(0)).cast(MONEY))
+        .withColumn("cumulative_revenue", F.sum("mrr").over(so_far).cast(MONEY))
+        .select(
+            "cohort_month",
+            "months_since_signup",
+            "cohort_users",
+            "mrr",
+            "cumulative_revenue",
+            (F.col("cumulative_revenue").cast("double") / F.col("cohort_users")).alias("revenue_per_user"),
+        )
+    )
+
+
+def device_mix(events: DataFrame) -> DataFrame:
+    """Events and users per month and device type, the account with the most events apart."""
+    per_user = events.groupBy(month_start("event_at").alias("event_month"), "device_type", "user_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    totals = per_user.groupBy("user_id").agg(F.sum("_n").alias("_total"))
+    largest = totals.orderBy(F.desc("_total"), "user_id").limit(1).select("user_id").scalar()
+    return per_user.groupBy("event_month", "device_type", (F.col("user_id") == largest).alias("is_integration")).agg(
+        F.sum("_n").alias("events"), F.count("user_id").alias("active_users")
+    )

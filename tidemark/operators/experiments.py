@@ -76,23 +76,14 @@ def fct_experiment_conversions(assignments: DataFrame, events: DataFrame, goals=
     )
 
 
-def _goals_seen(conversions: DataFrame) -> DataFrame:
-    """The goals present in ``conversions``: a tiny table, bounded by the goal list."""
-    return conversions.groupBy("conversion_event").agg(F.count(F.lit(1)).alias("_n")).select("conversion_event")
-
-
-def _with_goals(arms: DataFrame, conversions: DataFrame, goals) -> DataFrame:
-    """One row per arm row and goal seen in ``conversions``.
-
-    Each row is repeated over the configured goal list and kept where the goal occurs,
-    so the grid needs neither a cross join nor a separate job.
-    """
-    listed = arms.withColumn("conversion_event", F.explode(F.array(*[F.lit(g) for g in goals])))
-    return listed.join(F.broadcast(_goals_seen(conversions)), "conversion_event")
+def _with_goals(arms: DataFrame, conversions: DataFrame) -> DataFrame:
+    """One row per arm row and goal seen in ``conversions``; goals are few, so they fit one array."""
+    goals = conversions.agg(F.collect_set("conversion_event")).scalar()
+    return arms.withColumn("conversion_event", F.explode(goals))
 
 
 def variant_conversion_rates(
-    assignments: DataFrame, conversions: DataFrame, goals=GOALS, fill_empty_arms: bool = True
+    assignments: DataFrame, conversions: DataFrame, fill_empty_arms: bool = True
 ) -> DataFrame:
     """Per variant in assignments and goal seen in conversions: users, conversions, rate,
     mean and exact median days.  A goal without conversions in an arm still has a row.
@@ -103,7 +94,7 @@ def variant_conversion_rates(
     distinct values, so the aggregate stays small whatever the row count.
     """
     totals = assignments.groupBy("experiment_variant").agg(F.count(F.lit(1)).alias("total_users"))
-    grid = _with_goals(totals, conversions, goals)
+    grid = _with_goals(totals, conversions)
     stats = conversions.groupBy("experiment_variant", "conversion_event").agg(
         F.countDistinct("user_id").alias("converted_users"),
         F.avg("days_to_conversion").alias("avg_days_to_conversion"),
@@ -199,7 +190,6 @@ def rpt_experiment_results_by_channel(
     min_n: int = 30,
     control: str = "A",
     treatment: str = "B",
-    goals=GOALS,
 ) -> DataFrame:
     """The test per non-NULL segment and goal, kept when both arms have ``min_n`` users."""
     v = F.col("experiment_variant")
@@ -218,7 +208,7 @@ def rpt_experiment_results_by_channel(
         )
     )
     grid = _with_goals(
-        sizes.where((F.col("a_total_users") >= min_n) & (F.col("b_total_users") >= min_n)), conversions, goals
+        sizes.where((F.col("a_total_users") >= min_n) & (F.col("b_total_users") >= min_n)), conversions
     )
     arms = grid.join(converted, [segment, "conversion_event"], "left").select(
         segment,

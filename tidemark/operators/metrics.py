@@ -42,9 +42,9 @@ def user_metrics(dim: DataFrame, by: Sequence = ("acquisition_channel",)) -> Dat
         F.count_if(stage == "churned").alias("count_churned"),
         F.count_if(stage == "never_subscribed").alias("count_never_subscribed"),
         F.sum("current_monthly_revenue_usd").cast(MONEY).alias("total_mrr"),
-        F.avg("current_monthly_revenue_usd").cast("double").alias("average_mrr_per_user"),
+        F.avg(F.col("current_monthly_revenue_usd").cast("double")).alias("average_mrr_per_user"),
         F.sum("lifetime_revenue_usd").cast(MONEY).alias("total_lifetime_revenue"),
-        F.avg("lifetime_revenue_usd").cast("double").alias("avg_lifetime_revenue"),
+        F.avg(F.col("lifetime_revenue_usd").cast("double")).alias("avg_lifetime_revenue"),
         _ratio(F.count_if(stage == "active"), F.count(F.lit(1))).alias("conversion_rate"),
     )
 
@@ -174,7 +174,7 @@ def ltv_metrics(ltv: DataFrame, by: Sequence = ("country",)) -> DataFrame:
     return ltv.groupBy(*by).agg(
         F.count(F.lit(1)).alias("count"),
         F.sum("ltv").cast(MONEY).alias("total_ltv"),
-        F.avg("ltv").cast("double").alias("avg_ltv"),
+        F.avg(F.col("ltv").cast("double")).alias("avg_ltv"),
         F.avg("arpu").alias("avg_arpu"),
         F.avg("lifetime_months").cast("double").alias("avg_lifetime_months"),
     )

@@ -58,12 +58,13 @@ def fct_mrr_by_month(subs: DataFrame, dense_months: bool = False) -> DataFrame:
         )
         .where(F.col("_start_month") <= F.col("_upper"))
     )
-    months = candidates.withColumn(
-        "month_date",
-        F.explode(F.sequence("_start_month", "_upper", F.expr("INTERVAL 1 MONTH"))),
-    )
-    if not dense_months:
-        months = months.join(F.broadcast(spine), "month_date", "left_semi")
+    inside = lambda month: (month >= F.col("_start_month")) & (month <= F.col("_upper"))
+    if dense_months:
+        covered = F.sequence("_start_month", "_upper", F.expr("INTERVAL 1 MONTH"))
+    else:
+        candidates = candidates.withColumn("_spine", spine.agg(F.collect_set("month_date")).scalar())
+        covered = F.filter("_spine", inside)
+    months = candidates.withColumn("month_date", F.explode(covered))
     return months.select(
         "month_date",
         "user_id",
@@ -272,7 +273,7 @@ def rpt_customer_ltv(
         F.max("subscription_ended_at").alias("last_subscription_end_date"),
         F.count(F.lit(1)).alias("total_subscriptions"),
         F.sum("monthly_revenue_usd").cast(MONEY).alias("total_revenue"),
-        F.avg("monthly_revenue_usd").cast("double").alias("avg_monthly_revenue"),
+        F.avg(F.col("monthly_revenue_usd").cast("double")).alias("avg_monthly_revenue"),
         F.bool_or(F.col("subscription_ended_at").isNull()).alias("is_currently_active"),
         F.bool_or(F.col("subscription_ended_at").isNotNull()).alias("has_churned"),
     )

@@ -151,15 +151,6 @@ def dim_users(
     )
 
 
-def events_with_users(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach signup time, channel and country; orphan events stay with NULLs."""
-    return events.join(
-        users.select("user_id", "signed_up_at", "acquisition_channel", "country"),
-        "user_id",
-        "left",
-    )
-
-
 FCT_EVENTS_COLUMNS = [
     "event_id",
     "user_id",
@@ -182,21 +173,37 @@ FCT_EVENTS_COLUMNS = [
 ]
 
 
-# Users with more events than this are hot: their events are spread over ``HOT_SALTS``
-# join partitions.  The hot set holds at most (events / threshold) ids, so it is
-# broadcast with a proven bound.
+# A user's events are spread over one join partition per this many events.  Only users with
+# more are listed, and never more than MAX_HOT_USERS of them, so the list can be broadcast.
 HOT_USER_EVENTS = 1_000_000
-HOT_SALTS = 32
+MAX_HOT_USERS = 10_000
+
+
+def hot_users(events: DataFrame, share: int = HOT_USER_EVENTS) -> DataFrame:
+    """Users with more than ``share`` events and the number of partitions their events go to.
+
+    At most one user in ``MAX_HOT_USERS`` can hold more than that part of all events, which
+    bounds the list whatever the size of the data.
+    """
+    total = events.agg(F.count(F.lit(1))).scalar()
+    limit = F.greatest(F.lit(share), total / MAX_HOT_USERS)
+    return (
+        events.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > limit)
+        .select("user_id", F.ceil(F.col("_n") / share).cast("int").alias("_salts"))
+    )
 
 
-def _salted(df: DataFrame, hot: DataFrame, key: str, salts: int, spread: bool) -> DataFrame:
+def _salted(df: DataFrame, hot: DataFrame, key: str, spread: bool) -> DataFrame:
     """Tag rows of hot users with a salt: events spread by id, context rows replicated."""
-    tagged = df.join(F.broadcast(hot.select(F.col("user_id").alias(key), F.lit(True).alias("_hot"))), key, "left")
+    tagged = df.join(F.broadcast(hot.withColumnRenamed("user_id", key)), key, "left")
+    salts = F.coalesce("_salts", F.lit(1))
     if spread:
-        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64("event_id"), F.lit(salts))).otherwise(F.lit(0))
-        return tagged.withColumn("_salt", salt.cast("int")).drop("_hot")
-    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    return tagged.withColumn("_salt", F.explode(replicas)).drop("_hot")
+        salt = F.pmod(F.xxhash64("event_id"), salts).cast("int")
+    else:
+        salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return tagged.withColumn("_salt", salt).drop("_salts")
 
 
 def fct_events(
@@ -205,7 +212,6 @@ def fct_events(
     subs: DataFrame,
     on_overlap: str = "all",
     hot_user_events: int = HOT_USER_EVENTS,
-    salts: int = HOT_SALTS,
 ) -> DataFrame:
     """Every event with its user's context and the subscription in force when it fired.
 
@@ -215,12 +221,12 @@ def fct_events(
     that started last.  Events matching none, NULL times included, keep one row with NULL
     subscription columns.  Both joins are equi-joins on ``(user_id, salt)`` with the range
     as a join condition, so they plan as sort-merge or hash joins, never a nested loop.
-    A user holding a large share of all events is split over ``salts`` partitions instead
-    of landing in one task; everyone else has salt 0 and no replicated rows.
+    A user with more than ``hot_user_events`` events is split over partitions of about that
+    size instead of landing in one task; everyone else has salt 0 and no replicated rows.
     """
-    hot = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_user_events)
-    e = _salted(events, hot, "user_id", salts, spread=True)
-    u = _salted(users.select("user_id", "signed_up_at", "acquisition_channel", "country"), hot, "user_id", salts, spread=False)
+    hot = hot_users(events, hot_user_events)
+    e = _salted(events, hot, "user_id", spread=True)
+    u = _salted(users.select("user_id", "signed_up_at", "acquisition_channel", "country"), hot, "user_id", spread=False)
     s = _salted(
         subs.select(
             F.col("user_id").alias("_s_user_id"),
@@ -233,7 +239,6 @@ def fct_events(
         ),
         hot,
         "_s_user_id",
-        salts,
         spread=False,
     ).withColumnRenamed("_salt", "_s_salt")
     e = e.join(u, ["user_id", "_salt"], "left")

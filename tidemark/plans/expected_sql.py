@@ -880,3 +880,54 @@ FCT_EVENTS_LATEST_SQL = with_ctes(
          FROM fct_events) WHERE rn = 1""",
     "fct_events",
 )
+
+
+# --- trends and cohorts -------------------------------------------------------------------
+
+TOP_EVENTS_SQL = with_ctes(
+    """SELECT event_name, rank() OVER (ORDER BY count(DISTINCT user_id) DESC) AS user_rank,
+              count(DISTINCT user_id) AS unique_users, count(*) AS total_events
+       FROM events GROUP BY event_name""",
+    "events",
+)
+SIGNUP_TRENDS_SQL = with_ctes(
+    """SELECT date_trunc('week', signed_up_at)::DATE AS signup_week, acquisition_channel, count(*) AS signups,
+              (SELECT count(*) FROM users w
+               WHERE date_trunc('week', w.signed_up_at) = date_trunc('week', u.signed_up_at)) AS week_signups
+       FROM users u GROUP BY date_trunc('week', signed_up_at), acquisition_channel""",
+    "users",
+)
+MILESTONE_HISTOGRAM_SQL = with_ctes(
+    """SELECT 'activation' AS milestone, days_to_onboarding AS days, count(*) AS users
+       FROM rpt_activation_funnel WHERE days_to_onboarding IS NOT NULL GROUP BY 2
+       UNION ALL SELECT 'conversion', days_to_upgrade, count(*)
+       FROM rpt_activation_funnel WHERE days_to_upgrade IS NOT NULL GROUP BY 2""",
+    "rpt_activation_funnel",
+)
+LTV_BY_COHORT_SQL = with_ctes(
+    """SELECT cohort_month, acquisition_channel, count(*) AS customers, avg(ltv::DOUBLE) AS avg_ltv,
+              coalesce(sum(ltv), 0)::DECIMAL(38,2) AS total_ltv
+       FROM rpt_customer_ltv GROUP BY 1, 2""",
+    "rpt_customer_ltv",
+)
+COHORT_REVENUE_CURVE_SQL = with_ctes(
+    """SELECT c.cohort_month, m.months AS months_since_signup, c.n AS cohort_users,
+              r.mrr::DECIMAL(38,2) AS mrr, sum(r.mrr) OVER w::DECIMAL(38,2) AS cumulative_revenue,
+              (sum(r.mrr) OVER w)::DOUBLE / c.n AS revenue_per_user
+       FROM (SELECT date_trunc('month', signed_up_at)::DATE AS cohort_month, count(*) AS n FROM users GROUP BY 1) c,
+            LATERAL (SELECT unnest(range(0, 1 + date_diff('month', c.cohort_month,
+                        (SELECT max(month_date) FROM fct_mrr_by_month)))) AS months) m,
+            LATERAL (SELECT coalesce(sum(f.mrr), 0) AS mrr FROM fct_mrr_by_month f JOIN users u USING (user_id)
+                     WHERE date_trunc('month', u.signed_up_at) = c.cohort_month
+                       AND greatest(0, date_diff('month', c.cohort_month, f.month_date)) = m.months) r
+       WINDOW w AS (PARTITION BY c.cohort_month ORDER BY m.months)""",
+    "users",
+    "fct_mrr_by_month",
+)
+DEVICE_MIX_SQL = with_ctes(
+    """SELECT date_trunc('month', event_at)::DATE AS event_month, device_type,
+              user_id = (SELECT user_id FROM events GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 1) AS is_integration,
+              count(*) AS events, count(DISTINCT user_id) AS active_users
+       FROM events GROUP BY 1, 2, 3""",
+    "events",
+)

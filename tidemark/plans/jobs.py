@@ -8,15 +8,16 @@ and Catalyst prunes whatever the report does not use.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import os
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import labels
 from pyspark.errors import AnalysisException
 
+from tidemark.functions import labels
 from tidemark.operators import analyses, metrics, quality
 from tidemark.operators import users as user_ops
 from tidemark.plans.marts import DEFAULT_AS_OF, Marts
@@ -31,18 +32,40 @@ from tidemark.sources import (
 )
 from tidemark.sources import audited_append as _audited_append
 from tidemark.sources import csv_export as _csv_export
+from tidemark.sources.paths import full_path
 from tidemark.sources.raw import csv_ingest
 from tidemark.sources.sinks import new_version
 
+log = logging.getLogger(__name__)
+
 
 def _marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Marts:
     configure(spark)
     return Marts.from_dir(spark, data_dir, as_of)
 
 
-def source_namespace(data_dir: str) -> str:
+def source_namespace(spark: SparkSession, data_dir: str) -> str:
     """A short stable tag for one input folder, so loads of different sources never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1(full_path(spark, data_dir).encode()).hexdigest()[:12]
+
+
+def _record_load(spark: SparkSession, root: str, rows: dict[str, int]) -> None:
+    """Append the row count of each loaded table to the load log under ``root``."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entries = [(name, now, count) for name, count in rows.items()]
+    schema = "table_name string, loaded_at timestamp_ntz, row_count bigint"
+    spark.createDataFrame(entries, schema).coalesce(1).write.mode("append").parquet(f"{root}/load_log")
+    log.info("loaded %s", rows)
+
+
+def last_load_counts(spark: SparkSession, root: str) -> dict[str, int]:
+    """Rows per table in the latest load recorded under ``root``; empty before the first."""
+    try:
+        entries = spark.read.parquet(f"{root}/load_log")
+    except AnalysisException:  # nothing recorded yet
+        return {}
+    last = entries.groupBy("table_name").agg(F.max_by("row_count", "loaded_at").alias("row_count"))
+    return {row["table_name"]: row["row_count"] for row in last.collect()}
 
 
 def _stored_mart(spark: SparkSession, data_dir: str, name: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -55,13 +78,16 @@ def _stored_mart(spark: SparkSession, data_dir: str, name: str, as_of=DEFAULT_AS
 def raw_ingest(spark: SparkSession, data_dir: str, target_root: str | None = None) -> DataFrame:
     """Store each raw input with its declared schema, only if it is not stored yet.
 
-    A rerun stores nothing new and reports the rows already stored.
+    A rerun stores nothing new and reports the rows already stored.  The row counts of the
+    inputs are recorded at each run, for :func:`row_count_drift`.
     """
     configure(spark)
-    root = target_root or f"{warehouse_root(spark)}/raw_{source_namespace(data_dir)}"
+    root = target_root or f"{warehouse_root(spark)}/raw_{source_namespace(spark, data_dir)}"
     report = None
-    for name in RAW_SCHEMAS:
-        stored = create_if_absent(read_raw(spark, data_dir, name), f"{root}/{name}")
+    inputs = {name: read_raw(spark, data_dir, name) for name in RAW_SCHEMAS}
+    _record_load(spark, root, {name: df.count() for name, df in inputs.items()})
+    for name, df in inputs.items():
+        stored = create_if_absent(df, f"{root}/{name}")
         row = stored.agg(F.count(F.lit(1)).alias("rows_stored")).select(
             F.lit(name).alias("table_name"), "rows_stored"
         )
@@ -75,10 +101,14 @@ def audited_append(
     loaded_at: str = "2026-01-02 00:00:00",
     target: str | None = None,
 ) -> DataFrame:
-    """Append raw events to the warehouse events table, stamped with one load time."""
+    """Append raw events to the warehouse events table, stamped with one load time.
+
+    Returns the appended rows; their number is logged and recorded in ``<target>_log``.
+    """
     configure(spark)
-    target = target or f"{warehouse_root(spark)}/raw_events_loaded_{source_namespace(data_dir)}"
-    batch, _rows = _audited_append(read_raw(spark, data_dir, "raw_events"), target, loaded_at)
+    target = target or f"{warehouse_root(spark)}/raw_events_loaded_{source_namespace(spark, data_dir)}"
+    batch, rows = _audited_append(read_raw(spark, data_dir, "raw_events"), target, loaded_at)
+    _record_load(spark, f"{target.rstrip('/')}_log", {"raw_events": rows})
     return batch
 
 
@@ -91,25 +121,24 @@ def csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 
 
 def row_count_drift(
-    spark: SparkSession, data_dir: str, stored_root: str | None = None, max_drop_pct: float = 10
+    spark: SparkSession,
+    data_dir: str,
+    stored_root: str | None = None,
+    max_drop_pct: float = 10,
+    previous_rows: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Compare each raw input's rows with the copy stored by the last ``raw_ingest``.
+    """Compare each raw input's rows with those of the previous load.
 
-    A table never stored has ``previous_rows = 0`` and is not flagged.
+    ``previous_rows`` gives them by table name; by default they are the counts that the
+    latest ``raw_ingest`` recorded.  A table never loaded has 0 and is not flagged.
     """
     configure(spark)
-    root = stored_root or f"{warehouse_root(spark)}/raw_{source_namespace(data_dir)}"
+    root = stored_root or f"{warehouse_root(spark)}/raw_{source_namespace(spark, data_dir)}"
+    known = last_load_counts(spark, root) if previous_rows is None else previous_rows
     current = {name: read_raw(spark, data_dir, name) for name in RAW_SCHEMAS}
-    previous = None
-    for name, schema in RAW_SCHEMAS.items():
-        path = f"{root}/{name}"
-        try:
-            stored = spark.read.schema(schema).parquet(path)
-            count = stored.agg(F.count(F.lit(1)).alias("previous_rows"))
-        except AnalysisException:  # nothing stored yet
-            count = spark.range(1).select(F.lit(0).cast("bigint").alias("previous_rows"))
-        row = count.select(F.lit(name).alias("table_name"), "previous_rows")
-        previous = row if previous is None else previous.unionByName(row)
+    previous = spark.createDataFrame(
+        [(name, known.get(name, 0)) for name in RAW_SCHEMAS], "table_name string, previous_rows bigint"
+    )
     return analyses.row_count_drift(current, previous, max_drop_pct)
 
 
@@ -424,7 +453,10 @@ def staging_quality_report(spark, data_dir):
 
 
 def mart_quality_report(spark, data_dir):
-    return _marts(spark, data_dir).mart_quality_report()
+    """Store every mart once, then check the stored tables."""
+    marts = _marts(spark, data_dir)
+    marts.refresh()
+    return marts.mart_quality_report()
 
 
 # --- analyses described in prose --------------------------------------------------------
@@ -474,3 +506,31 @@ def retention_by_segment(spark, data_dir):
 
 def sample_size_progress(spark, data_dir):
     return analyses.sample_size_progress(_marts(spark, data_dir).rpt_experiment_results)
+
+
+# --- trends and cohorts -----------------------------------------------------------------
+
+
+def top_events(spark, data_dir):
+    return analyses.top_events(_marts(spark, data_dir).events)
+
+
+def signup_trends(spark, data_dir):
+    return analyses.signup_trends(_marts(spark, data_dir).users)
+
+
+def milestone_histogram(spark, data_dir):
+    return analyses.milestone_histogram(_marts(spark, data_dir).rpt_activation_funnel)
+
+
+def ltv_by_cohort(spark, data_dir):
+    return analyses.ltv_by_cohort(_marts(spark, data_dir).rpt_customer_ltv)
+
+
+def cohort_revenue_curve(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return analyses.cohort_revenue_curve(m.users, m.fct_mrr_by_month)
+
+
+def device_mix(spark, data_dir):
+    return analyses.device_mix(_marts(spark, data_dir).events_full)

@@ -6,6 +6,7 @@ from tidemark.sources.sinks import (
     audited_append,
     create_if_absent,
     csv_export,
+    old_versions,
     publish_table,
     publish_view,
     warehouse_root,
@@ -23,6 +24,7 @@ __all__ = [
     "audited_append",
     "create_if_absent",
     "csv_export",
+    "old_versions",
     "publish_table",
     "publish_view",
     "warehouse_root",

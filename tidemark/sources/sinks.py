@@ -3,7 +3,7 @@
 Stored tables are written to a fresh version folder under ``<root>/<name>/`` and then
 published under their name, so a rebuild fully replaces what readers see without deleting
 or rewriting files a reader may still hold, and a failed write never leaves a half table.
-Old versions stay until an operator expires them.
+Old versions stay until an operator deletes what :func:`old_versions` lists.
 """
 
 from __future__ import annotations
@@ -14,14 +14,24 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.paths import exists, subfolders
 from tidemark.sources.raw import CSV_OPTIONS
 
 WAREHOUSE_CONF = "tidemark.warehouse.dir"
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where stored tables live: ``tidemark.warehouse.dir`` if set, else Spark's warehouse."""
-    root = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Where stored tables live: ``tidemark.warehouse.dir`` if set, else Spark's warehouse.
+
+    On a cluster a warehouse on the local disk is refused, as each executor has its own; a
+    mounted folder that all of them share is named by ``tidemark.warehouse.dir``.
+    """
+    root = spark.conf.get(WAREHOUSE_CONF, None)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        local = root.startswith(("/", "file:"))
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{root} is on the local disk; set {WAREHOUSE_CONF} to a shared folder")
     return root.rstrip("/")
 
 
@@ -44,7 +54,8 @@ def publish_table(
 ) -> DataFrame:
     """Store ``df`` as a new version of table ``name`` and publish it under that name.
 
-    Returns the stored table, so later steps read the written rows instead of
+    The name is a view in the session catalog over the version's files: other sessions read
+    it too, and a rebuild replaces it in one step.  Returns the stored table, so later steps read the written rows instead of
     recomputing their lineage.
     """
     spark = df.sparkSession
@@ -54,15 +65,31 @@ def publish_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    stored = spark.read.parquet(path)
-    stored.createOrReplaceTempView(name)
-    return spark.table(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
+
+
+def old_versions(spark: SparkSession, name: str, root: str | None = None, keep: int = 1) -> list[str]:
+    """Folders of all but the newest ``keep`` versions of table ``name``, oldest first.
+
+    They can be deleted once no reader holds them; nothing is deleted here.
+    """
+    base = f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
+    versions = [v for v in subfolders(spark, base) if v.startswith("v")]
+    return [f"{base}/{v}" for v in versions[: max(0, len(versions) - keep)]]
 
 
 def create_if_absent(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` only if nothing is there yet; return what is stored."""
-    df.write.mode("ignore").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Store ``df`` under ``path`` only if no finished load is there yet; return what is stored.
+
+    Each load writes a folder of its own, so one that was interrupted does not count.
+    """
+    spark = df.sparkSession
+    finished = [v for v in subfolders(spark, path) if exists(spark, f"{path}/{v}/_SUCCESS")]
+    version = finished[0] if finished else new_version()
+    if not finished:
+        df.write.parquet(f"{path}/{version}")
+    return spark.read.schema(df.schema).parquet(f"{path}/{version}")
 
 
 def audited_append(

@@ -14,13 +14,12 @@ de-duplicates.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.staging import stg_events
+from tidemark.sources.paths import is_folder
 from tidemark.sources.schemas import RAW_EVENTS
 
 
@@ -33,8 +32,8 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = source.rstrip("/")
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    if path.endswith(".parquet") and not is_folder(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

@@ -1,12 +1,13 @@
-"""Incremental upkeep of the enriched event table, merged by ``event_id``.
-
-Each batch of raw events is staged and de-duplicated, events already stored are dropped
-by an anti-join on ``(event_month, event_id)`` and the rest are enriched and appended.
-The table is partitioned by event month (events without a time in a partition of their
-own), and the anti-join reads only the partitions of the months the batch touches: the
-batch's distinct months, bounded by the calendar, become a partition filter.  Applying a batch twice appends nothing, and a
-replayed event is skipped because its stored copy holds equal values, so the table
-always equals a full rebuild over the events seen so far.
+"""Incremental upkeep of the event table, merged by ``event_id``.
+
+Each batch of raw events is staged and de-duplicated, events already stored are dropped by
+an anti-join on ``(event_month, event_id)`` and the rest are appended.  The table is
+partitioned by event month (events without a time in a partition of their own), and the
+anti-join reads only the partitions of the months the batch touches: the batch's distinct
+months, bounded by the calendar, become a partition filter.
+
+Only events are stored.  Users and subscriptions change after an event was merged, so their
+context is joined on reading, and the enriched table always equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
 from tidemark.operators.staging import distinct_events, stg_events
-from tidemark.operators.users import FCT_EVENTS_COLUMNS, fct_events
-
+from tidemark.operators.users import fct_events
 
 # Partition of events that carry no time.
 UNTIMED_MONTH = dt.date(1900, 1, 1)
@@ -31,7 +31,7 @@ def event_month(at: Column | str = "event_at") -> Column:
 
 
 class IncrementalEventTable:
-    """The enriched event table stored at ``path``."""
+    """The event table stored at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,29 +44,27 @@ class IncrementalEventTable:
             return None
         return stored.where(F.col("event_month").isin(months)).select("event_month", "event_id")
 
-    def merge(self, raw_batch: DataFrame, users: DataFrame, subs: DataFrame) -> int:
-        """Merge one batch of raw events; return the number of events newly stored.
-
-        ``users`` and ``subs`` are the staged, de-duplicated user and subscription
-        tables whose context the new events receive.
-        """
+    def merge(self, raw_batch: DataFrame) -> int:
+        """Merge one batch of raw events; return the number of events newly stored."""
         staged = distinct_events(stg_events(raw_batch)).withColumn("event_month", event_month())
         months = [r.event_month for r in staged.select("event_month").distinct().collect()]
         stored = self._stored_keys(months)
         if stored is not None:
             staged = staged.join(stored, ["event_month", "event_id"], "left_anti")
-        new_events = staged.drop("event_month")
-        enriched = fct_events(new_events, users, subs).withColumn("event_month", event_month())
-        enriched = enriched.cache()
-        try:
-            added = enriched.select("event_id").distinct().count()
-            if added:
-                # Rebalance by month so each month gets a few well-sized files per batch;
-                # adaptive execution splits a month that is too large for one file.
-                enriched.hint("rebalance", "event_month").write.mode("append").partitionBy("event_month").parquet(self.path)
-        finally:
-            enriched.unpersist()
-        return added
-
-    def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*FCT_EVENTS_COLUMNS)
+            if not staged.limit(1).count():
+                return 0
+        observed = Observation("merged_events")
+        # Rebalance by month so each month gets a few well-sized files per batch; adaptive
+        # execution splits a month that is too large for one file.
+        staged.observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", "event_month").write.mode(
+            "append"
+        ).partitionBy("event_month").parquet(self.path)
+        return int(observed.get["rows"])
+
+    def events(self) -> DataFrame:
+        """The staged events merged so far."""
+        return self.spark.read.parquet(self.path).drop("event_month")
+
+    def enriched(self, users: DataFrame, subs: DataFrame) -> DataFrame:
+        """The events with the context of the given users and subscriptions."""
+        return fct_events(self.events(), users, subs)

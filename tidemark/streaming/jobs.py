@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.jobs import source_namespace
+from tidemark.plans.marts import Marts
 from tidemark.session import configure
 from tidemark.sources import warehouse_root
 from tidemark.streaming.events import (
@@ -18,6 +19,7 @@ from tidemark.streaming.events import (
     start_daily_event_counts,
     start_event_ingest,
 )
+from tidemark.streaming.incremental import IncrementalEventTable
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,7 +54,7 @@ def checkpoint_for(spark: SparkSession, target: str) -> str:
 
 
 def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    target = f"{warehouse_root(spark)}/{job}_{source_namespace(data_dir)}"
+    target = f"{warehouse_root(spark)}/{job}_{source_namespace(spark, data_dir)}"
     return target, checkpoint_for(spark, target)
 
 
@@ -81,3 +83,17 @@ def streaming_daily_event_counts(
     query = start_daily_event_counts(read_event_stream(spark, f"{data_dir}/raw_events.parquet"), updates, checkpoint)
     query.awaitTermination()
     return daily_event_counts(spark.read.parquet(updates))
+
+
+def incremental_fct_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the raw events into the stored event table and return it enriched.
+
+    Run it whenever events have arrived: those already stored are skipped, and every event
+    gets the context of the present users and subscriptions.
+    """
+    configure(spark)
+    marts = Marts.from_dir(spark, data_dir)
+    target = target or f"{warehouse_root(spark)}/events_incremental_{source_namespace(spark, data_dir)}"
+    table = IncrementalEventTable(spark, target)
+    table.merge(marts.raw.events)
+    return table.enriched(marts.users, marts.subscriptions)
