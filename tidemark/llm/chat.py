@@ -128,7 +128,7 @@ def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
 # A turn is written as <|turn|>role\ntext<|end|>\n.  Control strings of this and of other common
 # templates get a backslash after their first character when a text holds them, and strings
 # that already look escaped get one more; taking one away again restores the text.
-_CONTROL = r"(?=\||/?s>|<?/?SYS>|/?INST\])"
+_CONTROL = r"(?=\||/?s>|/?SYS>|/?INST\])"
 _ESCAPE = r"([<\[])(\\*)" + _CONTROL
 _UNESCAPE = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
 _TURN = re.compile(r"<\|turn\|>([^\n]*)\n(.*)<\|end\|>\n", re.DOTALL)
