@@ -580,8 +580,8 @@ def cohort_revenue_curve(users: DataFrame, mrr: DataFrame) -> DataFrame:
     cohort = month_start("signed_up_at").alias("cohort_month")
     sizes = users.groupBy(cohort).agg(F.count(F.lit(1)).alias("cohort_users"))
     last = mrr.agg(F.max("month_date")).scalar()
-    months = F.sequence(F.lit(0), month_lag("cohort_month", last).cast("int"))
-    grid = sizes.where(F.col("cohort_month") <= last).withColumn("months_since_signup", F.explode(months).cast("bigint"))
+    months = F.sequence(F.lit(0).cast("bigint"), month_lag("cohort_month", last))
+    grid = sizes.where(F.col("cohort_month") <= last).withColumn("months_since_signup", F.explode(months))
     since = F.greatest(month_lag("cohort_month", "month_date"), F.lit(0).cast("bigint"))
     monthly = (
         mrr.select("user_id", "month_date", "mrr")

@@ -891,10 +891,9 @@ TOP_EVENTS_SQL = with_ctes(
     "events",
 )
 SIGNUP_TRENDS_SQL = with_ctes(
-    """SELECT date_trunc('week', signed_up_at)::DATE AS signup_week, acquisition_channel, count(*) AS signups,
-              (SELECT count(*) FROM users w
-               WHERE date_trunc('week', w.signed_up_at) = date_trunc('week', u.signed_up_at)) AS week_signups
-       FROM users u GROUP BY date_trunc('week', signed_up_at), acquisition_channel""",
+    """SELECT *, (SELECT count(*) FROM users u WHERE date_trunc('week', u.signed_up_at) = signup_week) AS week_signups
+       FROM (SELECT date_trunc('week', signed_up_at)::DATE AS signup_week, acquisition_channel, count(*) AS signups
+             FROM users GROUP BY 1, 2)""",
     "users",
 )
 MILESTONE_HISTOGRAM_SQL = with_ctes(
