@@ -44,25 +44,28 @@ class NeighbourIndex:
     def __init__(self, texts: list[np.ndarray]):
         seen = [np.unique(text, return_counts=True) for text in texts]
         sizes = np.array([len(text) for text in texts], float)
-        tokens = np.concatenate([t for t, _ in seen])
+        kinds = [len(tokens) for tokens, _ in seen]
+        _, token, frequency = np.unique(np.concatenate([t for t, _ in seen]), return_inverse=True, return_counts=True)
         counts = np.concatenate([n for _, n in seen]).astype(float)
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t, _ in seen])
-        order = np.argsort(tokens, kind="stable")
-        self.tokens, self.first, frequency = np.unique(tokens[order], return_index=True, return_counts=True)
-        self.last = self.first + frequency
+        owner = np.repeat(np.arange(len(texts)), kinds)
+        order = np.argsort(token, kind="stable")
+        self.own = np.split(token, np.cumsum(kinds)[:-1])
+        self.last = np.cumsum(frequency)
+        self.first = self.last - frequency
         self.idf = np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5))
         self.owner = owner[order]
         length = _K1 * (1 - _B + _B * sizes / max(sizes.mean(), 1))
         weight = counts * (_K1 + 1) / (counts + length[owner])
-        self.weight = weight[order] * np.repeat(self.idf, frequency)
+        self.weight = (weight * self.idf[token])[order]
         self.size = len(texts)
 
-    def scores(self, text: np.ndarray) -> np.ndarray:
-        """BM25 scores of all remainders for the rarest tokens of ``text``."""
-        own = np.searchsorted(self.tokens, np.unique(text))
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 scores of all remainders for the rarest tokens of ``seed``."""
+        own = self.own[seed]
         own = own[np.argsort(-self.idf[own], kind="stable")[:QUERY_TOKENS]]
-        places = np.concatenate([np.arange(self.first[i], self.last[i]) for i in own])
-        return np.bincount(self.owner[places], self.weight[places], minlength=self.size)
+        found = [slice(self.first[i], self.last[i]) for i in own]
+        owners, weights = [self.owner[x] for x in found], [self.weight[x] for x in found]
+        return np.bincount(np.concatenate(owners), np.concatenate(weights), minlength=self.size)
 
 
 def _fill(texts: list[np.ndarray], size: int) -> Iterator[list[tuple[int, int, int]]]:
@@ -85,8 +88,8 @@ def _fill(texts: list[np.ndarray], size: int) -> Iterator[list[tuple[int, int, i
 
             room = put(seed)
             if room:
-                ranking = np.argsort(-index.scores(texts[seed]), kind="stable")
-                ranking = ranking[left[ranking] > 0]
+                unused = np.flatnonzero(left)
+                ranking = unused[np.argsort(-index.scores(seed)[unused], kind="stable")]
                 while room and len(ranking):
                     fitting = ranking[left[ranking] <= room]
                     room = put(fitting[0] if len(fitting) else ranking[0])
