@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tidemark.llm import suffix_dedup
 from tidemark.llm.line_dedup import drop_shared_lines
@@ -60,6 +62,12 @@ def test_repeated_strings_equal_brute_force(spark):
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in got)
 
 
+def test_suffixes_that_part_early_are_not_tied():
+    data = np.frombuffer(prose(5, 100).encode(), np.uint8)
+    assert len(suffix_dedup._tied_suffixes(data, np.array([0, 50, 101]), 200)) == 0
+    assert sorted(suffix_dedup._tied_suffixes(np.tile(data[:300], 2), np.array([0, 7, 300]), 200)) == [0, 2]
+
+
 def test_anchors_with_many_surroundings_give_the_same(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "LARGE_ANCHOR", 1)
     texts = repeated_texts()

@@ -118,6 +118,8 @@ def _tied_suffixes(data: np.ndarray, suffixes: np.ndarray, window: int) -> np.nd
     tied = np.arange(len(suffixes))
     group = np.zeros(len(suffixes), np.int64)
     for depth in range(0, window, width):
+        if not len(tied):
+            break
         key = keys[suffixes[tied] + min(depth, window - width)].view(f"S{width}").ravel()
         order = np.argsort(key)
         order = order[np.argsort(group[order], kind="stable")]
