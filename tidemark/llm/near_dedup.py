@@ -5,20 +5,21 @@ largest hash, so half as many hashes do.  Documents that agree in a band of the
 are candidates, and each link is confirmed on the full shingle sets.
 
 Copies with equal sets are represented by one of them from the start.  In a bucket of
-candidates each document is compared with the bucket's first one only.  Jaccard distance is
-a metric, so these distances tell which of the other pairs can be near at all, and of these
-only pairs that are not connected yet are compared.  Large groups of copies thus take work
-in proportion to their size, and no link between different groups is lost.
+candidates each document is compared with the bucket's first one only.  Other pairs of the
+bucket are compared if they are not connected yet and share one of their rarest shingles, as
+near sets must.  Large groups of copies thus take no comparison of all their pairs, and no
+link between different groups is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -122,6 +123,58 @@ def _similarities(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return joined.mapInArrow(compare, schema)
 
 
+def _possible_pairs(open_docs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``open_docs`` (``doc_id, component``) in different components that can be near.
+
+    With each set sorted from rare to common shingles, near sets of given sizes share one of
+    their first few.  Copies of one text differ in rare shingles, so that those few tell them
+    apart and pairs come up only where a rare change is shared.
+    """
+
+    def list_shingles(texts: list[str | None]) -> dict[str, list]:
+        sets = [shingles(text, words).view(np.int64) for text in texts]
+        return {"size": list(map(len, sets)), "shingles": sets}
+
+    texts = docs.join(open_docs, "doc_id")
+    added = {"size": pa.int64(), "shingles": pa.list_(pa.int64())}
+    listed = with_text_columns(texts, list_shingles, added, keep=["doc_id", "component"])
+    found = stored(
+        listed.dropDuplicates(["doc_id"]).select("doc_id", "component", "size", F.explode("shingles").alias("shingle")),
+        "open-shingles",
+    )
+    common = found.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    rarest = Window.partitionBy("doc_id").orderBy(F.coalesce("documents", F.lit(1)), "shingle")
+    first = (
+        found.join(common, "shingle", "left")
+        .withColumn("left", F.col("size") + 1 - F.row_number().over(rarest))
+        .where((F.col("documents") > 1) & (F.col("left") * 100 >= F.col("size") * percent))
+        .drop("documents")
+    )
+    # Most documents with a common shingle belong to one component; they need not meet each other.
+    first = stored(first, "rare-shingles")
+    counts = first.groupBy("shingle", "component").agg(F.count("*").alias("documents"))
+    mains = counts.groupBy("shingle").agg(F.max_by("component", "documents").alias("main"), F.count("*").alias("parts"))
+    first = first.join(mains.where("parts > 1").drop("parts"), "shingle")
+
+    # The shingles left from this one on bound the size of a near set; sizes meet by steps of a tenth.
+    step = lambda size: F.floor(F.log(size) / math.log(1.1))
+    smallest = F.greatest(F.floor(F.col("size") * percent / 100), F.lit(1))
+    largest = F.greatest(F.ceil(F.col("left") * (100 + percent) / percent) - F.col("size"), smallest)
+    sized = first.select(
+        "*", step(F.col("size")).alias("step"), F.explode(F.sequence(step(smallest), step(largest))).alias("other_step")
+    )
+    a, b = sized.where("component <> main").alias("a"), sized.alias("b")
+    met = (
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.step") == F.col("b.other_step"))
+        & (F.col("a.other_step") == F.col("b.step"))
+        & (F.col("a.component") != F.col("b.component"))
+        & ((F.col("b.component") == F.col("b.main")) | (F.col("a.doc_id") < F.col("b.doc_id")))
+        & (F.least("a.left", "b.left") * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
+    )
+    return a.join(b, met).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> DataFrame:
     """Components over documents with different shingle sets: ``node, component``."""
     first = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"))
@@ -131,44 +184,17 @@ def _links(docs: DataFrame, signed: DataFrame, words: int, percent: int) -> Data
 
     pairs = rows.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
     near = F.col("shared") * 100 >= F.col("all") * percent
-    compared = stored(_similarities(pairs, docs, words), "similarities")
-    links = compared.where(near).select("a", "b")
-    components = connected_components(links)
-
-    # Others in a bucket can be near only if their distances from its first document differ by
-    # no more than the limit; steps of that width turn this into a join on equal steps.
-    width = 1 - percent / 100 + 1e-9
-    distance = F.coalesce(1 - F.col("shared") / F.col("all"), F.lit(0.0))
-    component = lambda name, out: components.select(F.col("node").alias(name), F.col("component").alias(out))
-    placed = stored(
-        rows.join(compared.withColumnsRenamed({"a": "doc_id", "b": "leader"}), ["doc_id", "leader"], "left")
-        .join(component("doc_id", "own"), "doc_id", "left")
-        .join(component("leader", "theirs"), "leader", "left")
-        .select(
-            "bucket",
-            "doc_id",
-            distance.alias("distance"),
-            F.floor(distance / width).alias("step"),
-            F.coalesce("own", "doc_id").alias("component"),
-            F.coalesce("theirs", "leader").alias("leading"),
-            (F.col("doc_id") == F.col("leader")).alias("is_leader"),
-        ),
-        "placed",
-    )
-    outside = placed.where("component <> leading").select(
-        "bucket",
-        F.col("doc_id").alias("a"),
-        F.col("distance").alias("distance_a"),
-        F.col("component").alias("component_a"),
-        F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"),
-    )
-    inside = placed.where("not is_leader")
-    open_pairs = outside.join(inside, ["bucket", "step"]).where(
-        (F.col("component_a") != F.col("component"))
-        & (F.abs(F.col("distance_a") - F.col("distance")) <= width)
-        & ((F.col("component") == F.col("leading")) | (F.col("a") < F.col("doc_id")))
+    components = connected_components(_similarities(pairs, docs, words).where(near).select("a", "b"))
+
+    # Two documents of a bucket that were not compared matter only if they are not connected yet.
+    placed = (
+        rows.where("doc_id <> leader")
+        .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
-    rest = stored(open_pairs.select("a", F.col("doc_id").alias("b")).distinct(), "open-pairs")
+    split = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    open_docs = placed.join(split.where("least <> most"), "bucket").select("doc_id", "component").distinct()
+    rest = stored(_possible_pairs(stored(open_docs, "open-documents"), docs, words, percent), "open-pairs")
     if not rest.limit(1).count():
         return components
     more = _similarities(rest, docs, words).where(near).select("a", "b")
