@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType
 
-RAW_TABLES = ("raw_users", "raw_events", "raw_subscriptions")
+RAW_TABLES = ("raw_users", "raw_events", "raw_subscriptions", "raw_reason_codes")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -615,3 +615,34 @@ def device_mix(events: DataFrame) -> DataFrame:
     return per_user.groupBy("event_month", "device_type", (F.col("user_id") == largest).alias("is_integration")).agg(
         F.sum("_n").alias("events"), F.count("user_id").alias("active_users")
     )
+
+
+#: Percentage that each metric should reach; churn should stay below its own.
+BENCHMARKS = {"mrr_growth_rate": 10, "churn_rate": 5, "week_1_retention": 40, "week_4_retention": 20, "activation_rate": 70}
+
+
+def key_metrics_review(movements: DataFrame, cohorts: DataFrame, funnel: DataFrame) -> DataFrame:
+    """Growth, churn, early retention, activation and conversion per period, beside the value before and the benchmark."""
+    monthly = funnel.groupBy("cohort_month").agg(
+        _pct(F.count_if("completed_onboarding"), F.count("*")).alias("activation_rate"),
+        _pct(F.count_if("upgraded"), F.count("*")).alias("conversion_rate"),
+    )
+    renamed = cohorts.withColumnsRenamed({"week_1_pct": "week_1_retention", "week_4_pct": "week_4_retention"})
+    parts = [
+        (movements, "month_date", ["mrr_growth_rate", "churn_rate"]),
+        (renamed, "cohort_week", ["week_1_retention", "week_4_retention"]),
+        (monthly, "cohort_month", ["activation_rate", "conversion_rate"]),
+    ]
+    rows = None
+    for source, period, names in parts:
+        values = source.select(F.col(period).alias("period"), *[F.col(n).cast("double").alias(n) for n in names])
+        part = values.unpivot("period", names, "metric", "value").where("value is not null")
+        rows = part if rows is None else rows.unionByName(part)
+    limit = F.create_map(*[F.lit(x) for pair in BENCHMARKS.items() for x in pair])[F.col("metric")]
+    return rows.select(
+        "metric",
+        "period",
+        "value",
+        F.lag("value").over(Window.partitionBy("metric").orderBy("period")).alias("previous_value"),
+        F.when(F.col("metric") == "churn_rate", F.col("value") < limit).otherwise(F.col("value") >= limit).alias("meets_benchmark"),
+    )

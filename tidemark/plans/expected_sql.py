@@ -930,3 +930,95 @@ DEVICE_MIX_SQL = with_ctes(
        FROM events GROUP BY 1, 2, 3""",
     "events",
 )
+
+
+# --- single events and paying customers ---------------------------------------------------
+
+_READABLE = "event_properties IS NULL OR (json_valid(event_properties) AND json_type(event_properties) = 'OBJECT')"
+
+
+def _json_value(key: str, kinds: str, sql_type: str) -> str:
+    return f"""CASE WHEN json_valid(event_properties) THEN CASE WHEN json_type(event_properties, '$.{key}') IN ({kinds})
+               THEN json_extract_string(event_properties, '$.{key}')::{sql_type} END END"""
+
+
+_PROPERTY_COLUMNS = ", ".join(
+    f"{_json_value(key, kinds, sql_type)} AS {key}"
+    for key, kinds, sql_type in [
+        ("source", "'VARCHAR'", "VARCHAR"),
+        ("country", "'VARCHAR'", "VARCHAR"),
+        ("steps_completed", "'BIGINT', 'UBIGINT'", "BIGINT"),
+        ("usage_count", "'BIGINT', 'UBIGINT'", "BIGINT"),
+        ("from_plan", "'VARCHAR'", "VARCHAR"),
+        ("to_plan", "'VARCHAR'", "VARCHAR"),
+        ("reason", "'VARCHAR'", "VARCHAR"),
+        ("path", "'VARCHAR'", "VARCHAR"),
+        ("ms", "'BIGINT', 'UBIGINT'", "BIGINT"),
+    ]
+)
+TYPED_EVENT_PROPERTIES_SQL = with_ctes(
+    f"SELECT event_id, event_name, {_PROPERTY_COLUMNS} FROM events WHERE {_READABLE}", "events"
+)
+USER_SESSIONS_SQL = with_ctes(
+    """SELECT user_id, session_number::BIGINT AS session_number, min(event_at) AS session_start,
+              max(event_at) AS session_end, count(*) AS events
+       FROM (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_at) AS session_number
+             FROM (SELECT user_id, event_at,
+                          CASE WHEN event_at <= lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at)
+                                                + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+                   FROM events WHERE event_at IS NOT NULL))
+       GROUP BY 1, 2""",
+    "events",
+)
+CHURN_REASONS_SQL = with_ctes(
+    f"""SELECT (SELECT min(reason_code) FROM raw_reason_codes WHERE {_norm('reason_text')} = wording) AS reason_code,
+               count(*) AS cancellations, count(DISTINCT user_id) AS users, count(DISTINCT wording) AS wordings
+        FROM (SELECT user_id, {_norm('(' + _json_value('reason', "'VARCHAR'", 'VARCHAR') + ')')} AS wording
+              FROM events WHERE event_name = 'cancel')
+        GROUP BY 1""",
+    "events",
+)
+NET_REVENUE_RETENTION_SQL = with_ctes(
+    """SELECT month_date, count(*) AS base_users, count(*) FILTER (now = 0) AS lost_users,
+              sum(before)::DECIMAL(38,2) AS base_mrr, sum(now)::DECIMAL(38,2) AS current_mrr,
+              sum(least(now, before))::DECIMAL(38,2) AS kept_mrr,
+              100 * sum(now)::DOUBLE / sum(before)::DOUBLE AS net_retention_pct,
+              100 * sum(least(now, before))::DOUBLE / sum(before)::DOUBLE AS gross_retention_pct
+       FROM (SELECT m.month_date, b.user_id, b.mrr AS before,
+                    coalesce((SELECT sum(mrr) FROM fct_mrr_by_month f
+                              WHERE f.user_id = b.user_id AND f.month_date = m.month_date), 0) AS now
+             FROM (SELECT DISTINCT month_date FROM fct_mrr_by_month) m
+             JOIN (SELECT user_id, month_date, sum(mrr) AS mrr FROM fct_mrr_by_month GROUP BY 1, 2) b
+               ON b.month_date = m.month_date - INTERVAL 12 MONTH AND b.mrr > 0)
+       GROUP BY 1""",
+    "fct_mrr_by_month",
+)
+SUBSCRIPTION_OVERLAPS_SQL = with_ctes(
+    """WITH valid AS (SELECT * FROM subs
+                      WHERE subscription_ended_at IS NULL OR subscription_ended_at > subscription_started_at)
+       SELECT a.user_id, a.plan AS earlier_plan, b.plan AS later_plan, count(*) AS overlaps,
+              min(b.subscription_started_at) AS first_overlap_at
+       FROM valid a JOIN valid b ON a.user_id = b.user_id
+        AND (a.subscription_started_at, a.subscription_id) < (b.subscription_started_at, b.subscription_id)
+        AND b.subscription_started_at < coalesce(a.subscription_ended_at, TIMESTAMP '9999-12-31')
+       GROUP BY 1, 2, 3""".replace("WITH valid AS", "SELECT * FROM (WITH valid AS") + ")",
+    "subs",
+)
+KEY_METRICS_REVIEW_SQL = with_ctes(
+    """SELECT metric, period, value, lag(value) OVER (PARTITION BY metric ORDER BY period) AS previous_value,
+              CASE metric WHEN 'mrr_growth_rate' THEN value >= 10 WHEN 'churn_rate' THEN value < 5
+                          WHEN 'week_1_retention' THEN value >= 40 WHEN 'week_4_retention' THEN value >= 20
+                          WHEN 'activation_rate' THEN value >= 70 END AS meets_benchmark
+       FROM (SELECT 'mrr_growth_rate' AS metric, month_date AS period, mrr_growth_rate AS value FROM rpt_mrr_movements
+             UNION ALL SELECT 'churn_rate', month_date, churn_rate FROM rpt_mrr_movements
+             UNION ALL SELECT 'week_1_retention', cohort_week, week_1_pct FROM rpt_retention_cohorts
+             UNION ALL SELECT 'week_4_retention', cohort_week, week_4_pct FROM rpt_retention_cohorts
+             UNION ALL SELECT 'activation_rate', cohort_month, 100 * avg(completed_onboarding::INT)
+                       FROM rpt_activation_funnel GROUP BY cohort_month
+             UNION ALL SELECT 'conversion_rate', cohort_month, 100 * avg(upgraded::INT)
+                       FROM rpt_activation_funnel GROUP BY cohort_month)
+       WHERE value IS NOT NULL""",
+    "rpt_mrr_movements",
+    "rpt_retention_cohorts",
+    "rpt_activation_funnel",
+)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidemark.functions import labels
-from tidemark.operators import analyses, metrics, quality
+from tidemark.operators import analyses, event_details, metrics, quality, subscribers
 from tidemark.operators import users as user_ops
 from tidemark.plans.marts import DEFAULT_AS_OF, Marts
 from tidemark.session import configure
@@ -33,7 +33,8 @@ from tidemark.sources import (
 from tidemark.sources import audited_append as _audited_append
 from tidemark.sources import csv_export as _csv_export
 from tidemark.sources.paths import full_path
-from tidemark.sources.raw import csv_ingest
+from tidemark.sources.raw import csv_ingest, table_path
+from tidemark.sources.schemas import REASON_CODES
 from tidemark.sources.sinks import new_version
 
 log = logging.getLogger(__name__)
@@ -534,3 +535,46 @@ def cohort_revenue_curve(spark, data_dir):
 
 def device_mix(spark, data_dir):
     return analyses.device_mix(_marts(spark, data_dir).events_full)
+
+
+def key_metrics_review(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return analyses.key_metrics_review(m.rpt_mrr_movements, m.rpt_retention_cohorts, m.rpt_activation_funnel)
+
+
+# --- single events and paying customers ---------------------------------------------------
+
+
+def typed_event_properties(spark, data_dir):
+    """Events with their JSON properties as columns; unreadable ones go to ``unreadable_events``."""
+    events = _marts(spark, data_dir).events_full
+    publish_table(event_details.unreadable_events(events), "unreadable_events")
+    return event_details.typed_event_properties(events)
+
+
+def user_sessions(spark, data_dir):
+    return event_details.user_sessions(_marts(spark, data_dir).events)
+
+
+def churn_reasons(spark, data_dir):
+    codes = spark.read.schema(REASON_CODES).parquet(table_path(data_dir, "raw_reason_codes"))
+    return event_details.churn_reasons(_marts(spark, data_dir).events_full, codes)
+
+
+def net_revenue_retention(spark, data_dir):
+    return subscribers.net_revenue_retention(_marts(spark, data_dir).fct_mrr_by_month)
+
+
+def subscription_overlaps(spark, data_dir):
+    return subscribers.subscription_overlaps(_marts(spark, data_dir).subscriptions)
+
+
+def churn_prediction(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Paying users with their chance to leave; the model's quality goes to ``churn_model_quality``."""
+    m = _marts(spark, data_dir, as_of)
+    day = dt.date.fromisoformat(str(as_of))
+    snapshots = subscribers.paying_snapshots(m.subscriptions, m.events, m.users, subscribers.churn_dates(day))
+    found, quality = subscribers.churn_prediction(publish_table(snapshots, "paying_snapshots"), day)
+    log.info("churn model: area under the ROC curve %s on the latest past date", quality)
+    publish_table(spark.createDataFrame([(day, quality)], "as_of date, area_under_roc double"), "churn_model_quality")
+    return found

@@ -42,6 +42,14 @@ RAW_SUBSCRIPTIONS = StructType(
     ]
 )
 
+REASON_CODES = StructType(
+    [
+        StructField("reason_text", StringType(), True),
+        StructField("language", StringType(), True),
+        StructField("reason_code", StringType(), True),
+    ]
+)
+
 RAW_SCHEMAS = {
     "raw_users": RAW_USERS,
     "raw_events": RAW_EVENTS,
