@@ -6,7 +6,7 @@ from tests.llm.rows import ODD_TEXTS, documents, prose
 from tidemark.llm import near_dedup
 from tidemark.llm.decontaminate import find_contamination, remove_contamination
 from tidemark.llm.language_id import identify_languages, train_language_model
-from tidemark.llm.licenses import scan_licenses
+from tidemark.llm.licenses import TEMPLATES, scan_licenses
 from tidemark.llm.lm_score import score_documents
 from tidemark.llm.near_dedup import near_duplicates, shingles
 from tidemark.llm.quality import quality_verdicts, text_statistics
@@ -104,6 +104,16 @@ def test_license_notices(spark):
     assert all(r.labels == [] and r.first_word is None for r in got[2:])
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    notices = [text for _, _, text in TEMPLATES]
+    pairs = [(a, b) for a in range(len(notices)) for b in range(a)]
+    texts = [" code ".join(notices), *[f"{notices[a]} code {notices[b]}" for a, b in pairs]]
+    got = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert got[0].labels == sorted({label for label, _, _ in TEMPLATES})
+    for row, (a, b) in zip(got[1:], pairs):
+        assert {TEMPLATES[a][0], TEMPLATES[b][0]} <= set(row.labels)
+
+
 def test_shuffled_words_score_lower(spark):
     sentence = "the cat sat on the mat and the dog lay by the door while rain fell on the roof"
     texts = [sentence] * 30 + [" ".join(sorted(sentence.split())), *ODD_TEXTS]

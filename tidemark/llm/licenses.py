@@ -1,15 +1,16 @@
 """Finding licence notices by where their rare words stand.
 
-Licence templates are indexed by word and position.  In each file the licence words that are
-rarest over all files are looked up; where their places agree with a template's, the
-template is compared word by word, and its label counts if enough of it is there together
-with its mandatory phrase.  Short phrases that name a licence are found as well.
+Of each licence template, the words that are rarest over all files are looked up in a file.
+They make up so much of the template that a notice close enough to it holds at least one of
+them in place.  Wherever one stands, the template is compared word by word, and its label
+counts if enough of it is there together with its mandatory phrase.  Short phrases that name
+a licence are found as well.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,8 +78,8 @@ TEMPLATES = [
 MIN_SHARE = 0.8
 #: Words by which places may shift within a notice.
 SLACK = 2
-#: The rarest distinct licence words of a file that are looked up.
-LOOKUP_WORDS = 12
+#: Places at which a template is compared in one go.
+COMPARED_AT_ONCE = 10_000
 
 SCANNED = {
     "n_words": pa.int64(),
@@ -99,16 +100,23 @@ class TemplateIndex:
         number = lambda text: [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in letter_words(text)]
         self.phrases = [(number(phrase), label) for phrase, label in PHRASES.items()]
         self.templates = [(label, number(phrase), np.array(number(text))) for label, phrase, text in TEMPLATES]
-        self.postings = defaultdict(list)
-        for t, (_, _, words) in enumerate(self.templates):
-            for position, word in enumerate(words.tolist()):
-                self.postings[word].append((t, position))
         rarity = rarity or {}
         self.rarity = {i: rarity.get(word, math.inf) for word, i in self.vocabulary.items()}
         # A file without the first word of any of these phrases' rarest words cannot match.
         needed = [words for words, _ in self.phrases] + [phrase for _, phrase, _ in self.templates]
         rarest = {max(words, key=lambda w: self.rarity[w]) for words in needed}
         self.needed = [word for word, i in self.vocabulary.items() if i in rarest]
+        self.lookups = [self._lookup(words) for _, _, words in self.templates]
+
+    def _lookup(self, words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The rarest words of a template with their positions, more than may be out of place."""
+        chosen, covered = [], 0
+        for word in sorted(set(words.tolist()), key=lambda i: (-self.rarity[i], i)):
+            if len(words) - covered < MIN_SHARE * len(words):
+                break
+            chosen.append((word, np.flatnonzero(words == word)))
+            covered += len(chosen[-1][1])
+        return chosen
 
     def scan(self, text: str | None) -> tuple:
         words = letter_words(text)
@@ -130,24 +138,27 @@ class TemplateIndex:
 
     def _matches(self, ids: np.ndarray, present: set[bytes]) -> Iterator[tuple[str, float]]:
         """Labels of templates that stand in the text, with the share of their words in place."""
-        known = [self.vocabulary[w] for w in present if w in self.vocabulary]
-        rare = sorted(known, key=lambda i: (-self.rarity[i], i))[:LOOKUP_WORDS]
-        votes = Counter()
-        for word in rare:
-            for place in np.flatnonzero(ids == word).tolist():
-                votes.update((t, place - position) for t, position in self.postings[word])
-        for (t, start), n in votes.items():
-            label, phrase, words = self.templates[t]
-            if n < 2:
+        known = {self.vocabulary[w] for w in present if w in self.vocabulary}
+        for (label, phrase, words), lookup in zip(self.templates, self.lookups):
+            phrases = _places(ids, phrase) if known.issuperset(phrase) else []
+            if not len(phrases):
                 continue
-            low = max(0, start - SLACK)
-            area = ids[low : start + len(words) + SLACK]
-            padded = np.concatenate([np.zeros(max(0, SLACK - start), np.int64), area, np.zeros(2 * SLACK + len(words), np.int64)])
-            in_place = np.zeros(len(words), bool)
-            for shift in range(2 * SLACK + 1):
-                in_place |= padded[shift : shift + len(words)] == words
-            if in_place.mean() >= MIN_SHARE and len(_places(area, phrase)):
-                yield label, float(in_place.mean())
+            shifts = np.arange(-SLACK, SLACK + 1)
+            found = [np.flatnonzero(ids == word)[:, None] - positions for word, positions in lookup if word in known]
+            starts = np.unique(np.concatenate([np.zeros(0, np.int64), *[x.ravel() for x in found]])[:, None] + shifts)
+            # The first phrase that does not begin before the notice must end within it.
+            following = np.append(phrases, len(ids) + len(words))[np.searchsorted(phrases, starts - SLACK)]
+            starts = starts[following + len(phrase) <= starts + len(words) + SLACK]
+            padded = np.pad(ids, len(words) + 2 * SLACK)
+            best = 0.0
+            for i in range(0, len(starts), COMPARED_AT_ONCE):
+                areas = starts[i : i + COMPARED_AT_ONCE, None] + np.arange(len(words)) + len(words) + 2 * SLACK
+                in_place = np.zeros(areas.shape, bool)
+                for shift in shifts:
+                    in_place |= padded[areas + shift] == words
+                best = max(best, float(in_place.mean(axis=1).max()))
+            if best >= MIN_SHARE:
+                yield label, best
 
 
 def _places(ids: np.ndarray, phrase: list[int]) -> np.ndarray:
