@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import remove_contamination
-from tidemark.llm.language_id import UNDETERMINED, identify_languages, train_language_model
+from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.line_dedup import drop_shared_lines
 from tidemark.llm.near_dedup import drop_near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.storage import read_table, stored
 
-#: Share of a text that its main language must hold.
-MIN_LANGUAGE_SHARE = 0.5
+#: Share of a text's words that known languages must explain.
+MIN_KNOWN_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language holds half of the words."""
-    found = identify_languages(docs, train_language_model(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return found.where(known).select(*docs.columns)
+    """Drop documents without letters and those whose words mostly fit no language of the corpus.
+
+    Any mixture of known languages stays.  Without labels no language is known, and all
+    documents with letters stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, model).where(F.col("known_share") >= MIN_KNOWN_SHARE).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

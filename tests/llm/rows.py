@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_lines long, score double, kept boolean"
-SYLLABLES = {"en": ["th", "ing", "er", "and", "ou", "sh"], "de": ["sch", "ung", "ein", "ü", "cht", "pf"]}
+SYLLABLES = {
+    "en": ["th", "ing", "er", "and", "ou", "sh"],
+    "de": ["sch", "ung", "ein", "ü", "cht", "pf"],
+    "fr": ["eau", "ç", "oi", "lle", "è", "que"],
+    "xx": ["zk", "wv", "jyx", "bq", "kk", "vug"],
+}
 
 
 def prose(seed: int, words: int, lang: str = "en") -> str:

@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tidemark.llm import near_dedup
 from tidemark.llm.decontaminate import find_contamination, remove_contamination
@@ -35,6 +36,22 @@ def test_a_model_without_labels_knows_nothing(spark):
     assert (got.lang_pred, got.score) == ("und", 0.0)
 
 
+def test_documents_stay_if_known_languages_explain_them(spark):
+    mixed = " ".join(prose(600 + i, 40, lang) for i, lang in enumerate(["en", "de", "fr"]))
+    french = documents(spark, [prose(200 + i, 60, "fr") for i in range(40)], "fr")
+    unlabelled = documents(spark, [mixed, prose(700, 60, "xx"), "### 123 ###", None], None)
+    docs = labelled(spark).unionAll(french).unionAll(unlabelled)
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 121
+    assert [r.text for r in kept.where("lang IS NULL").collect()] == [mixed]
+
+
+def test_without_labels_all_documents_with_letters_stay(spark):
+    texts = [prose(1, 50), "ñ", *ODD_TEXTS]
+    kept = keep_known_languages(spark, documents(spark, texts, None), "").orderBy("doc_id").collect()
+    assert [r.text for r in kept] == [t for t in texts if t and any(map(str.isalpha, t))]
+
+
 def test_contamination_is_found_and_removed(spark):
     item, short = prose(1, 25), "Three Short WORDS"
     benchmark = spark.createDataFrame([(1, item), (2, short), (3, None), (None, prose(2, 15))], "item_id long, text string")

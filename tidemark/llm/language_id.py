@@ -28,7 +28,12 @@ SAMPLE_PER_LANGUAGE = 20_000
 PENALTY = 5.0
 EM_ROUNDS = 8
 #: Columns that a prediction adds.
-PREDICTED = {"lang_pred": pa.string(), "score": pa.float64(), "lang_shares": pa.map_(pa.string(), pa.float64())}
+PREDICTED = {
+    "lang_pred": pa.string(),
+    "score": pa.float64(),
+    "lang_shares": pa.map_(pa.string(), pa.float64()),
+    "known_share": pa.float64(),
+}
 
 _SLICE_CHARS = 2_000_000
 
@@ -71,20 +76,27 @@ class LanguageModel:
     languages: list[str]
     log_probabilities: np.ndarray  # trigram bucket x language
 
-    def mixtures(self, texts: list[str]) -> np.ndarray:
-        """The share of each language in each text; zeros for a text without letters."""
-        shares = np.zeros((len(texts), len(self.languages)))
+    def mixtures(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The share of each language in each text, and of words that any language explains.
+
+        A language explains a word if it makes its trigrams likelier than evenly drawn ones.
+        A text without letters has zeros.
+        """
+        shares, known = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         if not self.languages:
-            return shares
+            return shares, known
         grams, word, text = _trigrams(texts)
         if not len(grams):
-            return shares
+            return shares, known
         firsts = np.flatnonzero(np.diff(word, prepend=-1))
         likelihood = np.add.reduceat(self.log_probabilities[grams], firsts, axis=0).astype(np.float64)
         owner = text[firsts]
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         shares[owner[starts]] = _select(likelihood, starts)
-        return shares
+        by_chance = -np.log(BUCKETS) * np.diff(firsts, append=len(grams))
+        explained = (likelihood.max(axis=1) > by_chance).astype(float)
+        known[owner[starts]] = np.add.reduceat(explained, starts) / np.diff(starts, append=len(owner))
+        return shares, known
 
 
 def _fit(likelihood: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,24 +186,27 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``lang_shares``.
+    """``docs`` with ``lang_pred``, ``score``, ``lang_shares`` and ``known_share``.
 
     ``lang_pred`` is the language with the largest share of the whole text and ``score``
-    that share.  A NULL text, one without letters, or a model without languages gives
-    ``und``, score 0 and no shares.  Only ``text`` is looked at.
+    that share.  ``known_share`` is the share of words that fit any of the languages.  A NULL
+    text, one without letters, or a model without languages gives ``und``, score 0, no
+    shares and a known share of 0.  Only ``text`` is looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: list[str | None]) -> dict[str, list]:
         model = shared.value
-        names, scores, shares = [], [], []
+        names, scores, shares, known = [], [], [], []
         for part in _slices(texts):
-            for row in model.mixtures(part):
+            mixtures, explained = model.mixtures(part)
+            known += explained.tolist()
+            for row in mixtures:
                 found = {model.languages[i]: float(row[i]) for i in np.flatnonzero(row > 0)}
                 name = max(found, key=found.get, default=UNDETERMINED)
                 names.append(name)
                 scores.append(min(1.0, found.get(name, 0.0)))
                 shares.append(list(found.items()))
-        return {"lang_pred": names, "score": scores, "lang_shares": shares}
+        return {"lang_pred": names, "score": scores, "lang_shares": shares, "known_share": known}
 
     return with_text_columns(docs, predict, PREDICTED)
