@@ -109,6 +109,31 @@ def test_quality_counts_and_outliers(spark):
     assert got[301].base_failed and all(got[302 + i].base_failed for i in range(len(ODD_TEXTS)))
 
 
+def test_one_extreme_statistic_rejects_a_document(spark):
+    words = prose(900, 1000).split()
+    outliers = {  # made up so that each is unusual in a single statistic
+        "word length": " ".join("".join(words[i : i + 4]) for i in range(0, 400, 4)),
+        "symbols": " ".join(w[: -(len(w) // 3)] + "#" * (len(w) // 3) if len(w) > 2 else w for w in words),
+        "repeated lines": "\n".join(f"ander\nander\n{w}{i}" for i, w in enumerate(words[:60])),
+        "repeated words": " ".join(words[:500] + words[:97] + words[597:]),
+    }
+    docs = documents(spark, [prose(i, 60) for i in range(300)] + list(outliers.values()))
+    got = {r.doc_id: r for r in quality_verdicts(docs).collect()}
+    assert all(got[i].kept for i in range(300))
+    assert {name: (got[300 + i].base_failed, got[300 + i].kept) for i, name in enumerate(outliers)} == dict.fromkeys(
+        outliers, (False, False)
+    )
+
+
+def test_small_languages_are_judged_too(spark):
+    junk = " ".join(f"{w}#$%&*" for w in prose(9, 60).split())  # made up
+    long_words = [" ".join("".join(prose(50 * k + i, 8).split()) for i in range(20)) for k in range(20)]
+    small = documents(spark, [*long_words, junk], "xx")
+    for others in (300, 30):
+        docs = small.unionAll(documents(spark, [prose(i, 60) for i in range(others)]).selectExpr("doc_id + 100", "* except (doc_id)"))
+        assert [r.doc_id for r in quality_verdicts(docs).where("NOT kept").collect()] == [20]
+
+
 def test_license_notices(spark):
     notice = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "

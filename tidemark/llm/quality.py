@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import ASCII_SPACE, let, text_or_empty
@@ -23,12 +23,16 @@ WINDOW_WORDS = 5
 #: Share of a group's documents that the estimates rest on.
 CORE_SHARE = 0.75
 STEPS = 3
-#: Sources with fewer documents in a language are judged together.
+#: Sources with fewer documents in a language are judged together, and languages with fewer by all documents.
 MIN_GROUP = 200
+#: The group of all documents.
+EVERYTHING = 0
 #: Chance that a document of a normal population is rejected.
 REJECT_CHANCE = 1e-9
-#: Transformed statistics and the spread below which differences in them do not count.
-FEATURES = {"log_word_length": 0.1, "log_symbols": 0.5, "log_dup_lines": 0.7, "log_repeat_words": 0.7}
+#: Statistics and their least spread.  Seven times the spread rejects a document by one statistic
+#: alone: twice the usual word length, 22% symbols (tables have about 11%), 50% repeated lines,
+#: or 19% repeated words, just below the fixed limit.
+FEATURES = {"log_word_length": 0.1, "symbols": 0.032, "dup_lines": 0.072, "repeat_words": 0.027}
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -74,12 +78,12 @@ def _repeated(hashes: Column) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    percent = lambda a, b: F.log1p(100.0 * F.col(a) / F.greatest(F.col(b), F.lit(1)))
+    share = lambda a, b: F.col(a) / F.greatest(F.col(b), F.lit(1))
     return {
-        "log_word_length": F.log1p(F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1))),
-        "log_symbols": percent("n_symbols", "word_chars"),
-        "log_dup_lines": percent("n_dup_lines", "n_lines"),
-        "log_repeat_words": percent("n_repeat_words", "n_words"),
+        "log_word_length": F.log1p(share("word_chars", "n_words")),
+        "symbols": share("n_symbols", "word_chars"),
+        "dup_lines": share("n_dup_lines", "n_lines"),
+        "repeat_words": share("n_repeat_words", "n_words"),
     }
 
 
@@ -149,13 +153,46 @@ def _start(rows: DataFrame) -> DataFrame:
     return centres.join(spreads, "group").withColumns(columns)
 
 
+def _grouped(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with the ``group`` they are judged in, and the rows that each group's estimates rest on.
+
+    Languages too small for estimates of their own are judged by those over all documents.
+    As usual word lengths differ between languages, these take them relative to the
+    language's median.
+    """
+    rows = rows.withColumns(
+        {"own": F.xxhash64("lang", F.lit("source"), "source"), "language": F.xxhash64("lang", F.lit("rest"))}
+    )
+    sizes = rows.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    is_small = F.col("n") < MIN_GROUP
+    together = F.sum(F.when(is_small, F.col("n"))).over(Window.partitionBy("language"))
+    group = F.when(~is_small, F.col("own")).when(together >= MIN_GROUP, F.col("language")).otherwise(F.lit(EVERYTHING))
+    groups = stored(sizes.select("own", group.cast("long").alias("group")), "groups")
+    rows = rows.join(groups, "own")
+    judged = rows.where(~F.col("base_failed"))
+    alone = F.col("group") == EVERYTHING
+    if groups.where(alone).isEmpty():
+        return rows, judged
+    lengths = stored(
+        judged.groupBy("language").agg(F.percentile_approx("log_word_length", 0.5).alias("usual_length")), "word-lengths"
+    )
+    relative = F.col("log_word_length") - F.col("usual_length")
+    everything = judged.join(lengths, "language").withColumns(
+        {"log_word_length": relative, "group": F.lit(EVERYTHING).cast("long")}
+    )
+    rows = rows.join(lengths, "language", "left").withColumn(
+        "log_word_length", F.when(alone, relative).otherwise(F.col("log_word_length"))
+    )
+    return rows, judged.where(~alone).unionByName(everything.select(judged.columns))
+
+
 def quality_verdicts(docs: DataFrame, reject_chance: float = REJECT_CHANCE) -> DataFrame:
     """One row per row of ``docs``: its id, counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts with fewer than ten words or with more than a fifth of their
     words in repeated five-word windows.  The others are compared within their language and
     source, a missing language or source being one of its own; sources with few documents in
-    a language are taken together.  A group still too small to judge keeps its documents.
+    a language are taken together, and languages with few documents are compared with all.
     """
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -165,14 +202,7 @@ def quality_verdicts(docs: DataFrame, reject_chance: float = REJECT_CHANCE) -> D
         .withColumns(_features()),
         "text-statistics",
     )
-    judged = rows.where(~F.col("base_failed"))
-    own = F.xxhash64(F.col("lang"), F.lit("source"), F.col("source"))
-    rest = F.xxhash64(F.col("lang"), F.lit("rest"))
-    large = judged.groupBy(own.alias("group")).count().where(F.col("count") >= MIN_GROUP).select(F.col("group").alias("large"))
-    rows = rows.join(large, own == F.col("large"), "left").withColumn(
-        "group", F.when(F.col("large").isNotNull(), own).otherwise(rest)
-    ).drop("large")
-    judged = rows.where(~F.col("base_failed"))
+    rows, judged = _grouped(rows)
 
     dimensions = len(FEATURES)
     limit = _chi_square_limit(1 - CORE_SHARE, dimensions)
@@ -181,10 +211,7 @@ def quality_verdicts(docs: DataFrame, reject_chance: float = REJECT_CHANCE) -> D
     estimates = _factored(_start(judged), 1.0)
     for _ in range(STEPS):
         distances = _with_distance(judged, estimates)
-        core = distances.groupBy("group").agg(
-            F.percentile_approx("distance", CORE_SHARE).alias("core"), F.count("*").alias("members")
-        )
-        core = core.where(F.col("members") >= MIN_GROUP)
+        core = distances.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE).alias("core"))
         nearest = distances.join(core, "group").where(F.col("distance") <= F.col("core"))
         estimates = _factored(_moments(nearest), scale)
     usual = F.coalesce(F.col("distance") <= _chi_square_limit(reject_chance, dimensions), F.lit(True))
