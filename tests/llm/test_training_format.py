@@ -2,13 +2,15 @@
 
 import json
 import os
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
+from tidemark.llm import packing
 from tidemark.llm.chat import canonical_turns, conversation_digests, format_turns, read_turn
 from tidemark.llm.packing import pack_documents
 
@@ -35,6 +37,20 @@ def test_every_token_is_packed_once(spark):
     assert pack_documents(documents(spark, []), path).count() == 0
 
 
+def test_documents_are_packed_with_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCUMENTS", 50)
+    topics = [prose(i, 30).split() for i in range(20)]
+    common = prose(99, 40).split()
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(topics[i % 20], k=40) + common) for i in range(200)]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sequences = defaultdict(Counter)
+    for r in pack_documents(documents(spark, texts), path, 1024).collect():
+        sequences[r.sequence_id][r.doc_id % 20] += r.length
+    alike = sum(max(s.values()) for s in sequences.values()) / sum(sum(s.values()) for s in sequences.values())
+    assert alike > 0.75
+
+
 # Made-up chat turns, among them control strings that a template must not confuse with its own.
 TURNS = [
     ("system", "Be brief."),

@@ -4,6 +4,10 @@ Full windows of a long document become sequences of their own.  What remains of
 document goes to a shard of similar remainders, where a BM25 index over token ids finds the
 unused neighbours of a seed document; they fill its window greedily, and the last one is
 cut where the window is full.
+
+How much a token counts depends on how rare it is in all documents.  Shards come from
+halving the documents again and again, each time across the direction in which their
+weighted tokens differ most, so that neighbours tend to stay together.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tidemark.llm.storage import stored
 from tidemark.llm.tokens import load_vocabulary, token_ids
@@ -27,52 +31,115 @@ from tidemark.llm.workers import with_text_columns
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
 SHARD_DOCUMENTS = 4096
-#: The rarest tokens of a seed with which its neighbours are searched.
-QUERY_TOKENS = 64
+#: Dimensions of the vectors by which documents are dealt to shards.
+VECTOR_SIZE = 64
+#: Documents that say where to halve: so many per shard, and at least so many in all.
+SAMPLE_PER_SHARD = 32
+MIN_SAMPLE = 4000
 _K1, _B = 1.2, 0.75
 TOKENIZED = {
     "doc_tokens": pa.int64(),
     "window_crcs": pa.list_(pa.int64()),
     "rest": pa.binary(),
-    "sketch": pa.int64(),
 }
 
 
+class Rarity:
+    """How much each token counts, and the mean length of a remainder, over all documents."""
+
+    def __init__(self, frequency: np.ndarray, documents: int, mean_length: float):
+        self.idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+        self.mean_length = max(mean_length, 1.0)
+
+
+class Vectors:
+    """Random projections of BM25 weights, of length 1; documents with rare tokens in common are near."""
+
+    def __init__(self, rarity: Rarity):
+        random = np.random.default_rng(0)
+        self.tokens = random.standard_normal((len(rarity.idf), VECTOR_SIZE), np.float32)
+        self.tokens *= rarity.idf[:, None].astype(np.float32)
+
+    def of(self, texts: list[np.ndarray], random: np.random.Generator) -> np.ndarray:
+        """A row per text, with a little noise that parts equal texts where a shard cannot hold them all."""
+        out = np.zeros((len(texts), VECTOR_SIZE), np.float32)
+        for i, text in enumerate(texts):
+            tokens, counts = np.unique(text, return_counts=True)
+            out[i] = (counts / (counts + _K1)).astype(np.float32) @ self.tokens[tokens]
+        out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        return out + 1e-3 * random.standard_normal(out.shape, np.float32)
+
+
+def split_shards(sample: np.ndarray, shards: int) -> tuple | None:
+    """A tree of ``(direction, threshold, shards below it, lower tree, upper tree)`` with ``shards`` leaves."""
+    if shards == 1:
+        return None
+    lower = shards // 2
+    direction = np.zeros(VECTOR_SIZE, np.float32)
+    direction[0] = 1
+    if len(sample) > 1:
+        direction = np.linalg.eigh(np.cov(sample.T))[1][:, -1].astype(np.float32)
+    along = sample @ direction
+    threshold = float(np.quantile(along, lower / shards)) if len(sample) else 0.0
+    below = along <= threshold
+    return direction, threshold, lower, split_shards(sample[below], lower), split_shards(sample[~below], shards - lower)
+
+
+def shard_numbers(tree: tuple | None, vectors: np.ndarray) -> np.ndarray:
+    """The shard of each row of ``vectors``."""
+    out = np.zeros(len(vectors), np.int32)
+    if tree is not None and len(vectors):
+        direction, threshold, lower, low, high = tree
+        below = vectors @ direction <= threshold
+        out[below] = shard_numbers(low, vectors[below])
+        out[~below] = lower + shard_numbers(high, vectors[~below])
+    return out
+
+
 class NeighbourIndex:
     """A BM25 index over the remainders of one shard."""
 
-    def __init__(self, texts: list[np.ndarray]):
+    def __init__(self, texts: list[np.ndarray], rarity: Rarity):
         seen = [np.unique(text, return_counts=True) for text in texts]
         sizes = np.array([len(text) for text in texts], float)
         kinds = [len(tokens) for tokens, _ in seen]
-        _, token, frequency = np.unique(np.concatenate([t for t, _ in seen]), return_inverse=True, return_counts=True)
+        values, token, frequency = np.unique(
+            np.concatenate([t for t, _ in seen]), return_inverse=True, return_counts=True
+        )
         counts = np.concatenate([n for _, n in seen]).astype(float)
         owner = np.repeat(np.arange(len(texts)), kinds)
-        order = np.argsort(token, kind="stable")
+        length = _K1 * (1 - _B + _B * sizes / rarity.mean_length)
+        weight = counts * (_K1 + 1) / (counts + length[owner]) * rarity.idf[values][token]
         self.own = np.split(token, np.cumsum(kinds)[:-1])
+        order = np.argsort(token, kind="stable")
         self.last = np.cumsum(frequency)
         self.first = self.last - frequency
-        self.idf = np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5))
-        self.owner = owner[order]
-        length = _K1 * (1 - _B + _B * sizes / max(sizes.mean(), 1))
-        weight = counts * (_K1 + 1) / (counts + length[owner])
-        self.weight = (weight * self.idf[token])[order]
+        self.owner, self.weight = owner[order], weight[order]
         self.size = len(texts)
+        # Tokens of many texts have a full row of weights each, which add up faster than lists.
+        self.common = frequency * 16 > self.size
+        self.row = np.cumsum(self.common) - 1
+        self.rows = np.zeros((int(self.common.sum()), self.size), np.float32)
+        inside = self.common[token]
+        self.rows[self.row[token[inside]], owner[inside]] = weight[inside]
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 scores of all remainders for the rarest tokens of ``seed``."""
+        """BM25 scores of all remainders for the tokens of ``seed``."""
         own = self.own[seed]
-        own = own[np.argsort(-self.idf[own], kind="stable")[:QUERY_TOKENS]]
-        found = [slice(self.first[i], self.last[i]) for i in own]
-        owners, weights = [self.owner[x] for x in found], [self.weight[x] for x in found]
-        return np.bincount(np.concatenate(owners), np.concatenate(weights), minlength=self.size)
+        common = self.common[own]
+        total = self.rows[self.row[own[common]]].sum(axis=0, dtype=np.float64)
+        found = [slice(a, b) for a, b in zip(self.first[own[~common]], self.last[own[~common]])]
+        if found:
+            owners, weights = [self.owner[x] for x in found], [self.weight[x] for x in found]
+            total += np.bincount(np.concatenate(owners), np.concatenate(weights), minlength=self.size)
+        return total
 
 
-def _fill(texts: list[np.ndarray], size: int) -> Iterator[list[tuple[int, int, int]]]:
+def _fill(texts: list[np.ndarray], size: int, rarity: Rarity) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences of ``(text, start, length)``, each with ``size`` tokens but for the last."""
     if not texts:
         return
-    index = NeighbourIndex(texts)
+    index = NeighbourIndex(texts, rarity)
     used = np.zeros(len(texts), int)
     left = np.array([len(text) for text in texts])
     for seed in range(len(texts)):
@@ -140,13 +207,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_token
             out["window_crcs"].append([crc32(ids[i : i + sequence_tokens]) for i in range(0, cut, sequence_tokens)])
             rest = ids[cut:]
             out["rest"].append((rest.astype("<u2") if vocabulary.max_token_value < 1 << 16 else rest).tobytes())
-            # Texts with many tokens in common tend to share the smallest hash, and so a shard.
-            mixed = (rest + np.uint32(1)) * np.uint32(0x9E3779B1)
-            out["sketch"].append(int((mixed ^ (mixed >> np.uint32(15))).min(initial=np.uint32(0xFFFFFFFF))))
         return out
 
     tokenized = stored(with_text_columns(docs, tokenize, TOKENIZED, keep=["doc_id"]), "tokenized")
+    vocabulary_size = load_vocabulary(path).max_token_value + 1
+    width = "<u2" if vocabulary_size <= 1 << 16 else "<u4"
+    rarity = _rarity(tokenized, vocabulary_size, width)
     shards = max(1, math.ceil(tokenized.count() / SHARD_DOCUMENTS))
+    sharded = _with_shards(tokenized, shards, rarity, width)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity)
     schema = StructType([tokenized.schema["doc_id"]])
     for name in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"):
         schema = schema.add(name, "long")
@@ -155,7 +224,6 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_token
         batches = list(batches)
         if not batches:
             return
-        width = "<u2" if load_vocabulary(path).max_token_value < 1 << 16 else "<u4"
         shard = pa.Table.from_batches(batches)
         sizes = shard["doc_tokens"].to_numpy()
         rests = [np.frombuffer(x, width) for x in shard["rest"].to_pylist()]
@@ -166,7 +234,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_token
                 rows.append((i, k * sequence_tokens, sequence_tokens, crc, sizes[i], sequence, 0))
                 sequence += 1
         packed = [i for i, rest in enumerate(rests) if len(rest)]
-        for filled in _fill([rests[i] for i in packed], sequence_tokens):
+        for filled in _fill([rests[i] for i in packed], sequence_tokens, shared.value):
             for part in _powers_of_two(filled):
                 offset = 0
                 for text, start, n in part:
@@ -180,7 +248,56 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, sequence_token
         yield pa.RecordBatch.from_arrays([owner, *map(pa.array, columns[1:])], names=schema.names)
 
     return (
-        tokenized.repartitionByRange(shards, "sketch", F.xxhash64("doc_id"))
-        .sortWithinPartitions("sketch", "doc_id", "doc_tokens")
+        sharded.repartitionById(shards, "shard")
+        .sortWithinPartitions("doc_id", "doc_tokens")
         .mapInArrow(pack, schema)
     )
+
+
+def _rarity(tokenized: DataFrame, vocabulary_size: int, width: str) -> Rarity:
+    """Document frequencies over all remainders."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(vocabulary_size, np.int64)
+        for batch in batches:
+            for rest in batch.column("rest").to_pylist():
+                frequency[np.unique(np.frombuffer(rest, width))] += 1
+        tokens = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(frequency[tokens])], names=["token", "n"])
+
+    counts = tokenized.select("rest").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    found = counts.toPandas()
+    frequency = np.zeros(vocabulary_size)
+    frequency[found["token"]] = found["n"]
+    documents, size = tokenized.agg(F.count("*"), F.avg(F.length("rest"))).first()
+    return Rarity(frequency, documents, (size or 0) / np.dtype(width).itemsize)
+
+
+def _with_shards(tokenized: DataFrame, shards: int, rarity: Rarity, width: str) -> DataFrame:
+    """``tokenized`` with the number of each document's ``shard``."""
+    if shards == 1:
+        return tokenized.withColumn("shard", F.lit(0))
+    context = tokenized.sparkSession.sparkContext
+    shared = context.broadcast(rarity)
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        projection = Vectors(shared.value)
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            yield batch, projection.of([np.frombuffer(x, width) for x in batch.column("rest").to_pylist()], random)
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in vectors(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], pa.binary())], names=["vector"])
+
+    share = min(1.0, max(MIN_SAMPLE, shards * SAMPLE_PER_SHARD) / tokenized.count())
+    sample = tokenized.select("rest").sample(share, seed=0).mapInArrow(show, "vector binary").collect()
+    flat = np.frombuffer(b"".join(bytes(r["vector"]) for r in sample), np.float32)
+    tree = context.broadcast(split_shards(flat.reshape(-1, VECTOR_SIZE), shards))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, found in vectors(batches):
+            numbers = pa.array(shard_numbers(tree.value, found), pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, numbers], names=[*batch.schema.names, "shard"])
+
+    return tokenized.mapInArrow(deal, StructType([*tokenized.schema, StructField("shard", IntegerType())]))
