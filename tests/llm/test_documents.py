@@ -69,6 +69,15 @@ def test_contamination_is_found_and_removed(spark):
     assert cut[0].text == "before it , after it" and cut[1].text == "!" and [r.text for r in cut[2:]] == texts[2:]
 
 
+def test_rows_with_equal_or_missing_ids_stay_apart(spark):
+    items = [prose(1, 12), prose(2, 12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(1, items[0]), (1, "x " + items[1]), (None, items[1]), (None, "nothing"), (None, "nothing"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(map(repr, find_contamination(docs, benchmark, n).collect())) for n in (10**6, 10))
+    assert len(one) == len(rows) and many == one
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     base = prose(1, 150).split()
     texts = [prose(2, 80), *ODD_TEXTS]

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
 from tidemark.llm.words import letter_words
 from tidemark.llm.workers import with_text_columns
 
@@ -113,9 +114,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
     text has no words; an item without an id marks words but is not listed.
     """
     context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(index) for index in _blocks(benchmark, block_chars)]
+    keep = ["doc_id"]
+    if len(blocks) > 1:
+        # Ids may repeat or be missing; stored numbers tell the rows apart in every pass.
+        docs = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "numbered-documents")
+        keep = ["row", "doc_id"]
     found = []
-    for index in _blocks(benchmark, block_chars):
-        shared = context.broadcast(index)
+    for shared in blocks:
 
         def scan(texts: list[str | None], shared=shared) -> dict[str, list]:
             out = {name: [] for name in FOUND}
@@ -128,18 +134,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, block_chars: int =
                     out[name].append(value)
             return out
 
-        found.append(with_text_columns(docs, scan, FOUND, keep=["doc_id"]))
+        found.append(with_text_columns(docs, scan, FOUND, keep=keep))
     if len(found) == 1:
         return found[0]
     return _merged(found)
 
 
 def _merged(found: list[DataFrame]) -> DataFrame:
-    """One row per document from the rows of all blocks."""
+    """One row per numbered document from the rows of all blocks."""
     rows = found[0]
     for block in found[1:]:
         rows = rows.unionAll(block)
-    lists = rows.groupBy("doc_id").agg(
+    lists = rows.groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.flatten(F.collect_list("span_starts")).alias("span_starts"),
         F.flatten(F.collect_list("span_ends")).alias("span_ends"),
@@ -156,7 +162,7 @@ def _merged(found: list[DataFrame]) -> DataFrame:
                 merged.append(_runs(hit))
             yield batch.assign(span_starts=[a for a, _ in merged], span_ends=[b for _, b in merged])
 
-    return lists.mapInPandas(merge, found[0].schema)
+    return lists.drop("row").mapInPandas(merge, found[0].drop("row").schema)
 
 
 def remove_contamination(
