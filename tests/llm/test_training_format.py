@@ -18,8 +18,7 @@ from tidemark.llm.packing import pack_documents
 def test_every_token_is_packed_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    texts = [prose(i, 20 + 17 * i) for i in range(60)] + ["<|endoftext|>", *ODD_TEXTS]
+    texts = [prose(i, 20 + 17 * i) for i in range(60)] + ["<|endoftext|>", "one <|endoftext|>  two<|endoftext|><|endoftext", *ODD_TEXTS]
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [1], "<u4") for t in texts]
     rows = pack_documents(documents(spark, texts), path).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)

@@ -21,17 +21,17 @@ def _byte_of_character() -> dict[str, int]:
 
 @cache
 def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """The vocabulary at ``path``; strings of its special tokens count as ordinary text.
+    """The vocabulary at ``path``; a string of one of its special tokens becomes that token.
 
     ``tiktoken`` gives the same ids as ``tokenizers`` in a third of the time.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
     byte = _byte_of_character()
     ranks = {bytes(map(byte.get, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(vocabulary: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    return np.array(vocabulary.encode_ordinary(text or ""), np.uint32)
+    return np.array(vocabulary.encode(text or "", allowed_special="all"), np.uint32)
