@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import text_or_empty
+from tidemark.llm.copied_passages import drop_copied_passages
 from tidemark.llm.decontaminate import find_contamination
 from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.licenses import scan_licenses
@@ -86,3 +87,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least four fifths of their word pairs."""
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def copied_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words that an earlier document already holds."""
+    found = drop_copied_passages(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -39,7 +39,7 @@ def rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return (result ^ (result >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+def smallest_in_runs(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of each run of ``width`` values."""
     covered = 1
     while covered < width:
@@ -72,7 +72,7 @@ def segments(texts: list[bytes], window: int) -> Segments:
     begins = np.concatenate([[0], ends[:-1]])
     hashes = rolling_hashes(data, GRAM)
     ranked = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
-    anchors = (_smallest(ranked, window - GRAM + 1) & _PLACE).astype(np.int64)
+    anchors = (smallest_in_runs(ranked, window - GRAM + 1) & _PLACE).astype(np.int64)
     change = np.append(True, anchors[1:] != anchors[:-1])
     change[begins[begins < len(change)]] = True
     starts = np.flatnonzero(change)
