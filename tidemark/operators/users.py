@@ -6,7 +6,7 @@ rows map-side and a heavy user shrinks to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import as_of_date, day_lag, epoch_micros
@@ -114,8 +114,15 @@ def dim_users(
     the left joins.  Users without subscriptions have stage ``'other'``; pass
     ``label_never_subscribed=True`` to call them ``'never_subscribed'`` instead.
     """
+    return dim_users_from_summary(users, user_event_summary(events), subs, as_of, label_never_subscribed)
+
+
+def dim_users_from_summary(
+    users: DataFrame, summary: DataFrame, subs: DataFrame, as_of=DEFAULT_AS_OF, label_never_subscribed: bool = False
+) -> DataFrame:
+    """The same from events already summed per user, as :func:`user_event_summary` gives them."""
     joined = (
-        users.join(user_event_summary(events), "user_id", "left")
+        users.join(summary, "user_id", "left")
         .join(subscription_facts(subs), "user_id", "left")
         .withColumn("total_subscriptions", F.coalesce("total_subscriptions", F.lit(0)).cast("bigint"))
         .withColumn(
@@ -124,7 +131,6 @@ def dim_users(
         )
         .withColumn("total_churns", F.coalesce("total_churns", F.lit(0)).cast("bigint"))
     )
-    today = as_of_date(as_of)
     return joined.select(
         "user_id",
         "signed_up_at",
@@ -146,9 +152,17 @@ def dim_users(
         "last_churn_date",
         "total_churns",
         lifecycle_stage(label_never_subscribed).alias("user_lifecycle_stage"),
+        *recency(as_of),
+    )
+
+
+def recency(as_of=DEFAULT_AS_OF) -> list[Column]:
+    """The columns of the user dimension that change from day to day without new rows."""
+    today = as_of_date(as_of)
+    return [
         day_lag("signed_up_at", today).alias("days_since_signup"),
         day_lag("last_event_at", today).alias("days_since_last_event"),
-    )
+    ]
 
 
 FCT_EVENTS_COLUMNS = [

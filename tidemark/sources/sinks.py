@@ -69,6 +69,15 @@ def publish_table(
     return spark.read.parquet(path)
 
 
+def latest_version(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The newest completely written version of table ``name``, or None."""
+    base = f"{(root or warehouse_root(spark)).rstrip('/')}/{name}"
+    for version in reversed(subfolders(spark, base)):
+        if exists(spark, f"{base}/{version}/_SUCCESS"):
+            return spark.read.parquet(f"{base}/{version}")
+    return None
+
+
 def old_versions(spark: SparkSession, name: str, root: str | None = None, keep: int = 1) -> list[str]:
     """Folders of all but the newest ``keep`` versions of table ``name``, oldest first.
 

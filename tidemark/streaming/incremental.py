@@ -30,6 +30,11 @@ def event_month(at: Column | str = "event_at") -> Column:
     return F.coalesce(month_start(at), F.lit(UNTIMED_MONTH))
 
 
+def months_of(rows: DataFrame) -> list[dt.date]:
+    """The distinct values of ``event_month``, bounded by the calendar."""
+    return [r.event_month for r in rows.select("event_month").distinct().collect()]
+
+
 class IncrementalEventTable:
     """The event table stored at ``path``."""
 
@@ -37,30 +42,36 @@ class IncrementalEventTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _stored_keys(self, months: list) -> DataFrame | None:
+    def in_months(self, months: list[dt.date]) -> DataFrame | None:
+        """The stored events of ``months`` with their ``event_month``; None before the first merge."""
         try:
             stored = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        return stored.where(F.col("event_month").isin(months)).select("event_month", "event_id")
+        return stored.where(F.col("event_month").isin(months))
 
-    def merge(self, raw_batch: DataFrame) -> int:
-        """Merge one batch of raw events; return the number of events newly stored."""
+    def unseen(self, raw_batch: DataFrame) -> DataFrame:
+        """The staged events of a batch that are not stored yet, each once, with their ``event_month``."""
         staged = distinct_events(stg_events(raw_batch)).withColumn("event_month", event_month())
-        months = [r.event_month for r in staged.select("event_month").distinct().collect()]
-        stored = self._stored_keys(months)
-        if stored is not None:
-            staged = staged.join(stored, ["event_month", "event_id"], "left_anti")
-            if not staged.limit(1).count():
-                return 0
+        stored = self.in_months(months_of(staged))
+        return staged if stored is None else staged.join(stored.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
+
+    def append(self, unseen: DataFrame) -> int:
+        """Store events that :meth:`unseen` returned; return their number."""
+        if unseen.isEmpty():
+            return 0
         observed = Observation("merged_events")
         # Rebalance by month so each month gets a few well-sized files per batch; adaptive
         # execution splits a month that is too large for one file.
-        staged.observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", "event_month").write.mode(
+        unseen.observe(observed, F.count(F.lit(1)).alias("rows")).hint("rebalance", "event_month").write.mode(
             "append"
         ).partitionBy("event_month").parquet(self.path)
         return int(observed.get["rows"])
 
+    def merge(self, raw_batch: DataFrame) -> int:
+        """Merge one batch of raw events; return the number of events newly stored."""
+        return self.append(self.unseen(raw_batch))
+
     def events(self) -> DataFrame:
         """The staged events merged so far."""
         return self.spark.read.parquet(self.path).drop("event_month")

@@ -10,9 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.jobs import source_namespace
-from tidemark.plans.marts import Marts
+from tidemark.plans.marts import DEFAULT_AS_OF, Marts
 from tidemark.session import configure
 from tidemark.sources import warehouse_root
+from tidemark.sources.raw import RawTables
 from tidemark.streaming.events import (
     daily_event_counts,
     read_event_stream,
@@ -20,6 +21,7 @@ from tidemark.streaming.events import (
     start_event_ingest,
 )
 from tidemark.streaming.incremental import IncrementalEventTable
+from tidemark.streaming.incremental_marts import IncrementalMarts
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -97,3 +99,16 @@ def incremental_fct_events(spark: SparkSession, data_dir: str, target: str | Non
     table = IncrementalEventTable(spark, target)
     table.merge(marts.raw.events)
     return table.enriched(marts.users, marts.subscriptions)
+
+
+def apply_to_marts(spark: SparkSession, batches: list[RawTables], root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Apply batches of raw rows to the marts stored under ``root`` and return the users with their activity.
+
+    The retention reports follow once all batches are in.
+    """
+    configure(spark)
+    marts = IncrementalMarts(spark, root, as_of)
+    for batch in batches:
+        marts.apply(batch)
+    marts.refresh_retention()
+    return marts.users_with_activity()
