@@ -71,6 +71,25 @@ CTES: dict[str, tuple[tuple[str, ...], str]] = {
         LEFT JOIN (SELECT user_id, count(*) AS n, sum(monthly_revenue_usd) AS revenue,
                           max(subscription_ended_at) AS last_end, count(subscription_ended_at) AS churns
                    FROM subs GROUP BY user_id) h ON h.user_id = u.user_id"""),
+    "paid_records": (("subs",), f"""
+        SELECT user_id, subscription_started_at AS started, coalesce(subscription_ended_at, TIMESTAMP '9999-01-01') AS ended
+        FROM subs WHERE plan <> 'free' AND subscription_started_at < {AS_OF}
+          AND (subscription_ended_at IS NULL OR subscription_ended_at > subscription_started_at)"""),
+    "tenures": (("paid_records", "users"), f"""
+        SELECT acquisition_channel, tenure_days, count(*) FILTER (lost) AS lost,
+               (sum(count(*)) OVER (PARTITION BY acquisition_channel ORDER BY tenure_days DESC))::BIGINT AS at_risk
+        FROM (SELECT user_id, u.acquisition_channel, stop <= {AS_OF} AS lost,
+                     date_diff('day', first, least(stop, {AS_OF}::TIMESTAMP)) AS tenure_days
+              FROM (SELECT p.user_id, (SELECT min(started) FROM paid_records f WHERE f.user_id = p.user_id) AS first, min(p.ended) AS stop
+                    FROM paid_records p
+                    WHERE NOT EXISTS (SELECT 1 FROM paid_records o WHERE o.user_id = p.user_id AND o.started <= p.ended AND o.ended > p.ended)
+                    GROUP BY p.user_id) LEFT JOIN users u USING (user_id))
+        GROUP BY 1, 2"""),
+    "revenue_since_assignment": (("fct_experiments_assignments", "fct_mrr_by_month"), """
+        SELECT a.user_id, a.experiment_variant AS arm, a.acquisition_channel,
+               coalesce((SELECT sum(mrr) FROM fct_mrr_by_month m WHERE m.user_id = a.user_id
+                          AND m.month_date >= date_trunc('month', a.assigned_at)), 0)::DOUBLE AS revenue
+        FROM fct_experiments_assignments a WHERE a.experiment_variant IN ('A', 'B')"""),
     "fct_events": (("users", "events", "subs"), """
         SELECT e.event_id, e.user_id, e.event_at, e.event_name, e.device_type, e.plan_type,
                e.experiment_variant, e.event_properties, u.signed_up_at, u.acquisition_channel, u.country,
@@ -1022,3 +1041,68 @@ KEY_METRICS_REVIEW_SQL = with_ctes(
     "rpt_retention_cohorts",
     "rpt_activation_funnel",
 )
+EARLY_HABITS_SQL = with_ctes(
+    """SELECT active_days, returned_early, count(*) AS users, 100.0::DOUBLE * count(*) FILTER (retained) / count(*) AS retained_pct,
+              100.0::DOUBLE * count(*) FILTER (subscribed) / count(*) AS subscribed_pct
+       FROM (SELECT u.user_id, coalesce(u.is_currently_subscribed, false) AS subscribed,
+                    (SELECT count(DISTINCT event_at::DATE) FROM events e WHERE e.user_id = u.user_id
+                       AND date_diff('day', u.signed_up_at, event_at) BETWEEN 0 AND 14) AS active_days,
+                    EXISTS (SELECT 1 FROM events e WHERE e.user_id = u.user_id
+                       AND date_diff('day', u.signed_up_at, event_at) IN (1, 2)) AS returned_early,
+                    EXISTS (SELECT 1 FROM events e WHERE e.user_id = u.user_id
+                       AND date_diff('day', u.signed_up_at, event_at) > 14) AS retained
+             FROM dim_users u)
+       GROUP BY 1, 2""",
+    "dim_users",
+)
+PATHS_TO_UPGRADE_SQL = with_ctes(
+    """SELECT path, next_step, users, 100.0::DOUBLE * users / sum(users) OVER (PARTITION BY path) AS share_pct
+       FROM (SELECT array_to_string(steps[1:i], ' > ') AS path, steps[i + 1] AS next_step, count(*) AS users
+             FROM (SELECT u.user_id, coalesce(list(s.event_name ORDER BY s.at, s.event_name) FILTER (
+                            s.at IS NOT NULL AND (s.event_name = 'upgrade' OR up.at IS NULL OR (s.at, s.event_name) < (up.at, 'upgrade'))), []) AS steps
+                   FROM users u
+                   LEFT JOIN (SELECT user_id, event_name, min(event_at) AS at FROM events
+                              WHERE event_at IS NOT NULL AND event_name <> 'signup' GROUP BY 1, 2) s USING (user_id)
+                   LEFT JOIN (SELECT user_id, min(event_at) AS at FROM events WHERE event_name = 'upgrade' GROUP BY 1) up USING (user_id)
+                   GROUP BY 1) w, LATERAL (SELECT unnest(range(len(steps) + 1)) AS i)
+             GROUP BY 1, 2)""",
+    "users",
+    "events",
+)
+BILLING_RECONCILIATION_SQL = with_ctes(
+    """SELECT user_id, change, change_date, coalesce(r.n, 0)::BIGINT AS records, coalesce(e.n, 0)::BIGINT AS events,
+              coalesce(r.amount, 0)::DECIMAL(38,2) AS monthly_revenue_usd,
+              CASE WHEN coalesce(r.n, 0) = coalesce(e.n, 0) THEN 'matched'
+                   WHEN coalesce(e.n, 0) < coalesce(r.n, 0) THEN 'event_missing' ELSE 'record_missing' END AS status
+       FROM (SELECT user_id, 'upgrade' AS change, subscription_started_at::DATE AS change_date, count(*) AS n,
+                    sum(monthly_revenue_usd) AS amount FROM subs WHERE plan <> 'free' GROUP BY ALL
+             UNION ALL
+             SELECT user_id, 'cancel', subscription_ended_at::DATE, count(*), sum(monthly_revenue_usd)
+             FROM subs WHERE plan <> 'free' AND subscription_ended_at IS NOT NULL GROUP BY ALL) r
+       FULL JOIN (SELECT user_id, event_name AS change, event_at::DATE AS change_date, count(*) AS n
+                  FROM events WHERE event_name IN ('upgrade', 'cancel') GROUP BY ALL) e USING (user_id, change, change_date)""",
+    "subs",
+    "events",
+)
+CUSTOMER_SURVIVAL_SQL = with_ctes(
+    """SELECT t.acquisition_channel, t.tenure_days, t.at_risk, t.lost,
+              (SELECT product(1 - o.lost / o.at_risk) FROM tenures o
+               WHERE o.acquisition_channel IS NOT DISTINCT FROM t.acquisition_channel AND o.tenure_days <= t.tenure_days) AS survival
+       FROM tenures t WHERE t.lost > 0""",
+    "tenures",
+)
+EXPERIMENT_REVENUE_IMPACT_SQL = with_ctes(
+    """SELECT *, lift / nullif(standard_error, 0) AS z_score, lift - 1.96 * standard_error AS ci_lower,
+              lift + 1.96 * standard_error AS ci_upper,
+              coalesce(abs(lift / nullif(standard_error, 0)) > 1.96, false) AS is_statistically_significant
+       FROM (SELECT channel AS acquisition_channel, count(*) FILTER (arm = 'A') AS a_users, count(*) FILTER (arm = 'B') AS b_users,
+                    avg(revenue) FILTER (arm = 'A') AS a_revenue_per_user, avg(revenue) FILTER (arm = 'B') AS b_revenue_per_user,
+                    avg(revenue) FILTER (arm = 'B') - avg(revenue) FILTER (arm = 'A') AS lift,
+                    sqrt(var_samp(revenue) FILTER (arm = 'A') / count(*) FILTER (arm = 'A')
+                       + var_samp(revenue) FILTER (arm = 'B') / count(*) FILTER (arm = 'B')) AS standard_error
+             FROM (SELECT acquisition_channel AS channel, false AS overall, * FROM revenue_since_assignment WHERE acquisition_channel IS NOT NULL
+                   UNION ALL SELECT NULL, true, * FROM revenue_since_assignment)
+             GROUP BY channel, overall
+             HAVING count(*) FILTER (arm = 'A') >= 30 AND count(*) FILTER (arm = 'B') >= 30)""",
+    "revenue_since_assignment",
+)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidemark.functions import labels
-from tidemark.operators import analyses, event_details, metrics, quality, subscribers
+from tidemark.operators import analyses, behaviour, event_details, metrics, payments, quality, subscribers
 from tidemark.operators import users as user_ops
 from tidemark.plans.marts import DEFAULT_AS_OF, Marts
 from tidemark.session import configure
@@ -39,6 +39,9 @@ from tidemark.sources.sinks import new_version
 
 log = logging.getLogger(__name__)
 
+#: Start of the half year that the revenue forecast covers.
+FORECAST_AS_OF = "2025-07-01"
+
 
 def _marts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Marts:
     configure(spark)
@@ -578,3 +581,41 @@ def churn_prediction(spark, data_dir, as_of=DEFAULT_AS_OF):
     log.info("churn model: area under the ROC curve %s on the latest past date", quality)
     publish_table(spark.createDataFrame([(day, quality)], "as_of date, area_under_roc double"), "churn_model_quality")
     return found
+
+
+# --- behaviour and payments ---------------------------------------------------------------
+
+
+def early_habits(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return behaviour.early_habits(m.users, m.events, m.dim_users)
+
+
+def paths_to_upgrade(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return behaviour.paths_to_upgrade(m.users, m.events)
+
+
+def behaviour_segments(spark, data_dir):
+    """Users in five segments; their counts are stored as ``usage_counts``."""
+    m = _marts(spark, data_dir)
+    return behaviour.behaviour_segments(publish_table(behaviour.usage_counts(m.users, m.events), "usage_counts"))
+
+
+def billing_reconciliation(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return payments.billing_reconciliation(m.subscriptions, m.events)
+
+
+def customer_survival(spark, data_dir, as_of=DEFAULT_AS_OF):
+    m = _marts(spark, data_dir)
+    return payments.customer_survival(m.users, m.subscriptions, as_of)
+
+
+def experiment_revenue_impact(spark, data_dir):
+    m = _marts(spark, data_dir)
+    return payments.experiment_revenue_impact(m.fct_experiments_assignments, m.fct_mrr_by_month)
+
+
+def mrr_forecast(spark, data_dir, as_of=FORECAST_AS_OF):
+    return payments.mrr_forecast(_marts(spark, data_dir).subscriptions, as_of)
