@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import worked_case
 from tests.conftest import data_dir
+from tests.frames import assert_same_multiset
 from tidemark.operators import analyses, conversion, experiments, product, retention, revenue
+from tidemark.operators.moments import events_around
+from tidemark.operators.retention import fct_user_activity_by_date
 from tidemark.plans.marts import Marts
 from tidemark.sources.raw import RawTables
 
@@ -173,10 +176,23 @@ def test_staging_report_finds_planted_faults(spark):
 
 
 def test_hot_users_are_split_without_changing_results(marts):
-    from tests.frames import assert_same_multiset
     from tidemark.operators import users
 
     hot = marts.events_full.groupBy("user_id").count().where(F.col("count") > 100).count()
     assert hot >= 1
     salted = users.fct_events(marts.events_full, marts.users, marts.subscriptions, hot_user_events=100)
     assert_same_multiset(salted, marts.fct_events)
+
+
+def test_heavy_users_are_split_in_activity_conversions_and_upgrades(spark, marts):
+    """Splitting a user's events by hour, or over several partitions, changes no row."""
+    split = fct_user_activity_by_date(marts.users, marts.events, hot_user_events=100)
+    assert_same_multiset(split, marts.fct_user_activity_by_date)
+    assigned = marts.assignments.select("user_id", "assigned_at")
+    events = marts.events.select("user_id", "event_name", "event_at")
+    for before in (False, True):
+        around = events_around(marts.events, assigned, "assigned_at", before)
+        got = around.groupBy("user_id", "event_name").agg(F.min("first_at").alias("first_at"), F.sum("n").alias("n"))
+        side = "event_at < assigned_at" if before else "event_at >= assigned_at"
+        plain = events.join(assigned, "user_id").where(side).groupBy("user_id", "event_name")
+        assert_same_multiset(got, plain.agg(F.min("event_at").alias("first_at"), F.count("*").alias("n")))

@@ -92,13 +92,13 @@ def channel_value(dim: DataFrame) -> DataFrame:
     )
 
 
-def early_event_reach(fct: DataFrame, days: int = 7) -> DataFrame:
-    """Users and events per name within ``days`` of signup.  Each event is kept once
-    (overlapping subscriptions repeat it), leaving a single distinct count."""
-    early = fct.where(F.col("days_since_signup") <= days).select("event_name", "user_id", "event_id").distinct()
-    return early.groupBy("event_name").agg(
-        F.countDistinct("user_id").alias("unique_users"),
-        F.count(F.lit(1)).alias("total_events"),
+def early_event_reach(events: DataFrame, days: int = 7) -> DataFrame:
+    """Users and events per name within ``days`` of signup; ``events`` holds each event once."""
+    early = events.where(F.col("days_since_signup") <= days)
+    per_user = early.groupBy("event_name", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("event_name").agg(
+        F.count(F.lit(1)).alias("unique_users"),
+        F.sum("n").alias("total_events"),
     )
 
 

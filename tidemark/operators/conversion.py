@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import labels
 from tidemark.functions.dates import day_lag, hour_lag
+from tidemark.operators.moments import events_around
 from tidemark.operators.staging import paid_subscriptions
 
 # Behaviours counted before the first paid start: output stem and event name.
@@ -55,14 +56,11 @@ def upgrade_timing(users: DataFrame, subs: DataFrame, chronological_plan: bool =
 def pre_upgrade_events(events: DataFrame, timing: DataFrame) -> DataFrame:
     """Per upgrading user, counts of each behaviour strictly before the first paid start."""
     names = [name for _, name, _ in PRE_UPGRADE_BEHAVIOURS]
-    e = events.where(F.col("event_name").isin(names) & F.col("event_at").isNotNull()).select(
-        "user_id", "event_name", "event_at"
-    )
-    t = timing.select(F.col("user_id").alias("_uid"), "first_paid_at")
-    before = e.join(t, (e["user_id"] == t["_uid"]) & (e["event_at"] < t["first_paid_at"]))
+    upgrades = timing.select("user_id", "first_paid_at")
+    before = events_around(events.where(F.col("event_name").isin(names)), upgrades, "first_paid_at", before=True)
     return before.groupBy("user_id").agg(
         *[
-            F.count_if(F.col("event_name") == name).alias(f"{stem}_before_upgrade")
+            F.sum(F.when(F.col("event_name") == name, F.col("n")).otherwise(0)).alias(f"{stem}_before_upgrade")
             for stem, name, _ in PRE_UPGRADE_BEHAVIOURS
         ]
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_lag, hour_lag
 from tidemark.functions.stats import Z_95, arm_standard_error, two_proportion_columns
+from tidemark.operators.moments import events_around
 
 # Goal events whose first occurrence after assignment counts as a conversion.
 GOALS = ("onboarding_completed", "feature_a_used", "feature_b_used", "upgrade", "cancel")
@@ -56,14 +57,11 @@ def fct_experiment_conversions(assignments: DataFrame, events: DataFrame, goals=
     The assignment event itself can count.  The variant written on the goal event is
     ignored; the assignment's is copied.
     """
-    e = events.where(F.col("event_name").isin(list(goals)) & F.col("event_at").isNotNull()).select(
-        F.col("user_id").alias("_uid"), "event_name", "event_at"
-    )
-    a = assignments.select("user_id", "experiment_variant", "assigned_at")
-    hits = a.join(e, (a["user_id"] == e["_uid"]) & (e["event_at"] >= a["assigned_at"]))
+    assigned = assignments.select("user_id", "experiment_variant", "assigned_at")
+    hits = events_around(events.where(F.col("event_name").isin(list(goals))), assigned, "assigned_at")
     return (
         hits.groupBy("user_id", "experiment_variant", "assigned_at", F.col("event_name").alias("conversion_event"))
-        .agg(F.min("event_at").alias("converted_at"))
+        .agg(F.min("first_at").alias("converted_at"))
         .select(
             "user_id",
             "experiment_variant",

@@ -49,20 +49,18 @@ def user_metrics(dim: DataFrame, by: Sequence = ("acquisition_channel",)) -> Dat
     )
 
 
-def _event_measures(events: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Event measures per group without expanding the events for two distinct counts.
-
-    Events are first reduced to one row per group, user and event name, combined
-    map-side; users and names are then counted on that much smaller table.
-    """
-    by = list(by)
-    reduced = events.groupBy(*by, "user_id", "event_name").agg(
+def _per_user_and_name(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Events summed per user, name and group, combined map-side, so the events are never expanded."""
+    return events.groupBy(*by, "user_id", "event_name").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("days_since_signup").alias("_days"),
         F.count("days_since_signup").alias("_timed"),
     )
+
+
+def _event_measures(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     name = F.col("event_name")
-    return reduced.groupBy(*by).agg(
+    return sums.groupBy(*by).agg(
         F.sum("_n").cast("bigint").alias("count"),
         F.countDistinct("user_id").alias("unique_users"),
         F.countDistinct("event_name").alias("unique_event_types"),
@@ -71,29 +69,24 @@ def _event_measures(events: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_fact_events(fct: DataFrame) -> DataFrame:
-    """The enriched events with each event once (overlapping subscriptions repeat it)."""
-    return fct.dropDuplicates(["event_id"])
-
-
-def event_metrics(fct: DataFrame, by: Sequence[str] = ("event_month",)) -> DataFrame:
+def event_metrics(events: DataFrame, by: Sequence[str] = ("event_month",)) -> DataFrame:
     """Event measures per group of column names (``event_month`` by default; add other
-    derived columns, such as the frames of :func:`time_frames`, before calling)."""
-    events = distinct_fact_events(fct)
+    derived columns, such as the frames of :func:`time_frames`, before calling).
+
+    ``events`` holds each event once with its ``days_since_signup``.
+    """
     if "event_month" in by and "event_month" not in events.columns:
         events = events.withColumn("event_month", month_start("event_at"))
-    return _event_measures(events, by)
+    return _event_measures(_per_user_and_name(events, by), by)
 
 
-def event_metrics_by_user(fct: DataFrame, dim: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
+def event_metrics_by_user(events: DataFrame, dim: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
     """Event measures grouped by attributes of the firing user; orphan events stay in the
-    NULL group."""
-    events = distinct_fact_events(fct).select("event_id", "user_id", "event_name", "days_since_signup")
-    attrs = dim.select("user_id", *by)
-    return _event_measures(events.join(attrs, "user_id", "left"), by)
+    NULL group.  A user's events are summed before they meet the user's row."""
+    return _event_measures(_per_user_and_name(events).join(dim.select("user_id", *by), "user_id", "left"), by)
 
 
-def user_event_metrics(dim: DataFrame, fct: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
+def user_event_metrics(dim: DataFrame, events: DataFrame, by: Sequence[str] = ("acquisition_channel",)) -> DataFrame:
     """User and event measures side by side without fan-out.
 
     Each side is aggregated at its own grain and the two are joined on the group keys
@@ -106,15 +99,16 @@ def user_event_metrics(dim: DataFrame, fct: DataFrame, by: Sequence[str] = ("acq
         F.sum("current_monthly_revenue_usd").cast(MONEY).alias("total_mrr"),
         F.sum("lifetime_revenue_usd").cast(MONEY).alias("total_lifetime_revenue"),
     )
+    per_user = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("event_count"), F.count_if(F.col("event_name") == "upgrade").alias("upgrades")
+    )
     events = (
-        distinct_fact_events(fct)
-        .select("event_id", "user_id", "event_name")
-        .join(dim.select("user_id", *by), "user_id")
+        per_user.join(dim.select("user_id", *by), "user_id")
         .groupBy(*by)
         .agg(
-            F.count(F.lit(1)).alias("event_count"),
-            F.countDistinct("user_id").alias("unique_users"),
-            F.count_if(F.col("event_name") == "upgrade").alias("upgrades"),
+            F.sum("event_count").alias("event_count"),
+            F.count(F.lit(1)).alias("unique_users"),
+            F.sum("upgrades").alias("upgrades"),
         )
     )
     e = events.select(*[F.col(c).alias(f"_e_{c}") for c in by], "event_count", "unique_users", "upgrades")

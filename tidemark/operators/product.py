@@ -135,13 +135,11 @@ def _window_start(latest: Column, days: int) -> Column:
     return latest - F.expr(f"INTERVAL {days} DAYS")
 
 
-def trailing_activity(activity: DataFrame, windows=(7, 30)) -> DataFrame:
+def trailing_activity(activity: DataFrame, latest: Column, windows=(7, 30)) -> DataFrame:
     """Per user: active times overall and in trailing windows ending at the latest activity.
 
-    Windows include both ends and are anchored on the latest activity in the whole table,
-    a one-row scalar.  Activity rows are already distinct, so counts need no distinct.
+    Windows include both ends and are anchored on ``latest``, the latest activity of all users.  Activity rows are already distinct, so counts need no distinct.
     """
-    latest = activity.agg(F.max("user_activity_date")).scalar()
     t = F.col("user_activity_date")
     aggs = [F.count(F.lit(1)).alias("total_active_days")]
     for days in windows:
@@ -150,13 +148,12 @@ def trailing_activity(activity: DataFrame, windows=(7, 30)) -> DataFrame:
     return activity.groupBy("user_id").agg(*aggs)
 
 
-def event_diversity(events: DataFrame, activity: DataFrame, days: int = 30, count_recent_events: bool = False) -> DataFrame:
+def event_diversity(events: DataFrame, latest: Column, days: int = 30, count_recent_events: bool = False) -> DataFrame:
     """Per user, over timed events: distinct names and counts, all time and recent.
 
     ``total_events_l30d`` is 1 when any event falls in the window and 0 otherwise; pass
     ``count_recent_events=True`` to count them instead.
     """
-    latest = activity.agg(F.max("user_activity_date")).scalar()
     recent = F.col("event_at") >= _window_start(latest, days)
     # One row per user and name first (combined map-side), so the distinct name counts
     # are plain counts and the events are never expanded.
@@ -195,8 +192,10 @@ def rpt_user_engagement_score(
 ) -> DataFrame:
     """Per user: active days overall and in 7- and 30-day windows, diversity, a 0-100
     score, tier and status.  Missing counts are 0."""
-    trailing = trailing_activity(activity)
-    diversity = event_diversity(events, activity, count_recent_events=count_recent_events)
+    # The dimension holds each known user's last event, one row per user.
+    latest = dim.agg(F.max("last_event_at")).scalar()
+    trailing = trailing_activity(activity, latest)
+    diversity = event_diversity(events, latest, count_recent_events=count_recent_events)
     base = (
         users.select("user_id", "signed_up_at", "acquisition_channel")
         .join(dim.select("user_id", "is_currently_subscribed", "user_lifecycle_stage"), "user_id", "left")

@@ -39,10 +39,14 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence) -> DataF
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """Child rows whose non-NULL reference has no parent; one row per child row."""
-    parents = parent.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    c = child.select(F.col(column).alias("from_field")).where(F.col("from_field").isNotNull())
-    return c.join(parents, c["from_field"] == parents["_key"], "left_anti")
+    """Child rows whose non-NULL reference has no parent; one row per child row.
+
+    Each reference is looked up once, however many rows hold it; rows are fetched for the
+    missing ones alone.
+    """
+    parents = parent.select(F.col(key).alias("from_field"))
+    rows = child.select(F.col(column).alias("from_field")).where(F.col("from_field").isNotNull())
+    return rows.join(rows.distinct().join(parents, "from_field", "left_anti"), "from_field")
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_lag, month_lag, month_start, week_start
+from tidemark.operators.users import HOT_USER_EVENTS, hot_users, join_users
 
 RETENTION_WEEKS = 12
 
 
 def fct_user_activity_by_date(
-    users: DataFrame, events: DataFrame, calendar_days: bool = False
+    users: DataFrame, events: DataFrame, calendar_days: bool = False, hot_user_events: int = HOT_USER_EVENTS
 ) -> DataFrame:
     """Distinct activity times of known users with cohort keys and offsets.
 
@@ -32,9 +33,8 @@ def fct_user_activity_by_date(
         .distinct()
     )
     cohort_week = week_start("signed_up_at")
-    return activity.join(
-        users.select("user_id", "signed_up_at", "acquisition_channel", "country"), "user_id"
-    ).select(
+    attributes = users.select("user_id", "signed_up_at", "acquisition_channel", "country")
+    return join_users(activity, attributes, hot_users(events, hot_user_events), "user_activity_date").select(
         "user_id",
         "user_activity_date",
         cohort_week.alias("cohort_week"),

@@ -209,17 +209,28 @@ def hot_users(events: DataFrame, share: int = HOT_USER_EVENTS) -> DataFrame:
     )
 
 
-def _salted(df: DataFrame, hot: DataFrame, key: str, spread: bool) -> DataFrame:
-    """Tag rows of hot users with a salt: events spread by id, context rows replicated."""
+def _salted(df: DataFrame, hot: DataFrame, key: str, spread: str | None = None) -> DataFrame:
+    """Tag rows of hot users with a salt: dealt by the column ``spread``, or replicated without one."""
     tagged = df.join(F.broadcast(hot.withColumnRenamed("user_id", key)), key, "left")
     salts = F.coalesce("_salts", F.lit(1))
     if spread:
-        salt = F.pmod(F.xxhash64("event_id"), salts).cast("int")
+        salt = F.pmod(F.xxhash64(spread), salts).cast("int")
     else:
         salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return tagged.withColumn("_salt", salt).drop("_salts")
 
 
+def join_users(rows: DataFrame, users: DataFrame, hot: DataFrame, spread: str, how: str = "inner") -> DataFrame:
+    """Join many rows per user with ``users``, those of ``hot`` users dealt by the column ``spread``."""
+    return _salted(rows, hot, "user_id", spread).join(_salted(users, hot, "user_id"), ["user_id", "_salt"], how).drop("_salt")
+
+
+def events_with_users(events: DataFrame, users: DataFrame, hot_user_events: int = HOT_USER_EVENTS) -> DataFrame:
+    """Every event once, with the calendar days since its user's signup (NULL for unknown users)."""
+    joined = join_users(events, users.select("user_id", "signed_up_at"), hot_users(events, hot_user_events), "event_id", "left")
+    return joined.withColumn("days_since_signup", day_lag("signed_up_at", "event_at"))
+
+
 def fct_events(
     events: DataFrame,
     users: DataFrame,
@@ -239,8 +250,8 @@ def fct_events(
     size instead of landing in one task; everyone else has salt 0 and no replicated rows.
     """
     hot = hot_users(events, hot_user_events)
-    e = _salted(events, hot, "user_id", spread=True)
-    u = _salted(users.select("user_id", "signed_up_at", "acquisition_channel", "country"), hot, "user_id", spread=False)
+    e = _salted(events, hot, "user_id", spread="event_id")
+    u = _salted(users.select("user_id", "signed_up_at", "acquisition_channel", "country"), hot, "user_id")
     s = _salted(
         subs.select(
             F.col("user_id").alias("_s_user_id"),
@@ -253,7 +264,6 @@ def fct_events(
         ),
         hot,
         "_s_user_id",
-        spread=False,
     ).withColumnRenamed("_salt", "_s_salt")
     e = e.join(u, ["user_id", "_salt"], "left")
     cond = (

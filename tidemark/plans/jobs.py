@@ -270,7 +270,7 @@ def channel_value(spark, data_dir):
 
 
 def early_event_reach(spark, data_dir, days=7):
-    return analyses.early_event_reach(_marts(spark, data_dir).fct_events, days)
+    return analyses.early_event_reach(_marts(spark, data_dir).events_with_users, days)
 
 
 def recent_mrr(spark, data_dir, n=6):
@@ -327,7 +327,7 @@ def user_metrics(spark, data_dir):
 
 
 def event_metrics(spark, data_dir):
-    return metrics.event_metrics(_marts(spark, data_dir).fct_events)
+    return metrics.event_metrics(_marts(spark, data_dir).events_with_users)
 
 
 def mrr_metrics(spark, data_dir):
@@ -412,12 +412,12 @@ def event_flags(spark, data_dir):
 
 def user_event_metrics(spark, data_dir):
     m = _marts(spark, data_dir)
-    return metrics.user_event_metrics(m.dim_users, m.fct_events)
+    return metrics.user_event_metrics(m.dim_users, m.events)
 
 
 def event_metrics_by_user(spark, data_dir):
     m = _marts(spark, data_dir)
-    return metrics.event_metrics_by_user(m.fct_events, m.dim_users)
+    return metrics.event_metrics_by_user(m.events_with_users, m.dim_users)
 
 
 def drill_down(spark, data_dir, channel="paid_search"):

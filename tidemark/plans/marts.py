@@ -108,6 +108,10 @@ class Marts:
     def dim_users(self) -> DataFrame:
         return users.dim_users(self.users, self.events, self.subscriptions, self.as_of)
 
+    @cached_property
+    def events_with_users(self) -> DataFrame:
+        return users.events_with_users(self.events, self.users)
+
     @cached_property
     def fct_events(self) -> DataFrame:
         return users.fct_events(self.events_full, self.users, self.subscriptions)
