@@ -19,6 +19,7 @@ def test_every_token_is_packed_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = [prose(i, 20 + 17 * i) for i in range(60)] + ["<|endoftext|>", "one <|endoftext|>  two<|endoftext|><|endoftext", *ODD_TEXTS]
+    texts += ["x" + " " * 600_000 + "<|endoftext|>y", "\n \t" * 300_000]
     ids = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [1], "<u4") for t in texts]
     rows = pack_documents(documents(spark, texts), path).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
@@ -68,14 +69,23 @@ def test_layouts_lead_to_the_same_turns(spark):
         {"author": {"role": "user"}, "content": {"text": None}},
         {"unknown": 1},
     ]
+    more = [
+        {"id": 7, "conversations": [{"from": "human", "value": "Hi", "weight": 1}, {"from": "gpt"}, "odd"]},
+        {"instruction": "Add", "input": "1 2", "output": 3, "source": "x"},
+        {"instruction": "Add", "input": "", "output": "3"},
+        {"messages": []},
+    ]
     rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(5, "{cut off"), (6, None)]
+    rows += [(7 + i, json.dumps(r)) for i, r in enumerate(more)]
     turns = canonical_turns(spark.createDataFrame(rows, "conv_id long, record string")).orderBy("conv_id", "part")
     got = defaultdict(list)
     for r in turns.collect():
         got[r.conv_id].append((r.role, r.text))
     assert got[0] == got[1] == TURNS
     assert got[2] == [("user", "Do it"), ("assistant", "Done")] and got[3] == [("user", "")]
-    assert got[4] == got[5] == got[6] == [(None, None)]
+    assert got[4] == got[5] == got[6] == got[10] == [(None, None)]
+    assert got[7] == [("user", "Hi"), ("assistant", ""), ("", "")]
+    assert got[8] == [("user", "Add\n\n1 2"), ("assistant", "3")] and got[9] == [("user", "Add"), ("assistant", "3")]
 
 
 def test_formatted_turns_read_back(spark):
@@ -88,3 +98,8 @@ def test_formatted_turns_read_back(spark):
     got = {r.conv_id: r for r in conversation_digests(formatted, "conv_id", ["turn"]).collect()}
     assert got[1].n_turns == 5 and got[1].loss_chars == sum(len(t) for r, t in TURNS if r == "assistant")
     assert got[2].loss_chars == 0
+
+
+def test_no_records(spark):
+    turns = canonical_turns(spark.createDataFrame([], "conv_id long, record string"))
+    assert conversation_digests(format_turns(turns), "conv_id", ["part"]).count() == 0

@@ -1,7 +1,8 @@
 """Converting chat records of many layouts into one training format.
 
-A record's layout is recognised by a fingerprint: a hash of the paths of all its fields.
-Each known fingerprint selects a declarative mapping that says where roles and texts stand.
+A record's layout is recognised by a fingerprint: a hash of the paths of its fields, leaving
+out fields that no layout uses.  Each known fingerprint selects a declarative mapping that says
+where roles and texts stand.
 The turns are then written with markers that no text can imitate, and read back exactly.
 """
 
@@ -12,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +30,8 @@ class Layout:
     """Where a record holds its turns.
 
     ``turns`` is the path of a list of turns (empty: the record is one turn), ``role`` and
-    ``text`` are paths within a turn.  ``fixed`` lists paths with a role each instead.
+    ``text`` are paths within a turn.  ``fixed`` lists paths with a role each instead; texts in
+    a row with the same role make one turn.
     """
 
     paths: frozenset[str]
@@ -55,7 +58,10 @@ LAYOUTS = [
     _layout(fixed=(("prompt", "user"), ("response", "assistant"))),
     _layout(fixed=(("instruction", "user"), ("output", "assistant"))),
     _layout(fixed=(("system", "system"), ("instruction", "user"), ("output", "assistant"))),
+    _layout(fixed=(("instruction", "user"), ("input", "user"), ("output", "assistant"))),
+    _layout(fixed=(("question", "user"), ("answer", "assistant"))),
 ]
+_USED_PATHS = frozenset().union(*(layout.paths for layout in LAYOUTS))
 
 
 def field_paths(value, prefix: str = "") -> set[str]:
@@ -74,29 +80,46 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
 _BY_FINGERPRINT = {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
+def _layout_of(paths: set[str]) -> Layout | None:
+    """The layout of a record with these fields.
+
+    A record that mixes fields of several layouts has the one that explains most of them.
+    """
+    used = paths & _USED_PATHS
+    found = _BY_FINGERPRINT.get(fingerprint(used))
+    return found or max((x for x in LAYOUTS if x.paths <= used), key=lambda x: len(x.paths), default=None)
+
+
 def _at(value, path: str):
+    """What stands at ``path``, or None where a field is missing."""
     for name in path.split("."):
-        value = value[name]
+        value = value.get(name) if isinstance(value, dict) else None
     return value
 
 
+def _plain(value) -> str:
+    return "" if value is None else value if isinstance(value, str) else json.dumps(value)
+
+
 def _turns(record: str | None) -> tuple[str | None, list[tuple[str, str]]]:
     """The fingerprint of a record and its turns; no turns if the layout is unknown."""
     try:
         value = json.loads(record or "null")
     except ValueError:
         return None, []
-    mark = fingerprint(field_paths(value))
-    layout = _BY_FINGERPRINT.get(mark)
+    paths = field_paths(value)
+    mark, layout = fingerprint(paths), _layout_of(paths)
     if layout is None:
         return mark, []
     if layout.fixed:
-        pairs = [(role, _at(value, path)) for path, role in layout.fixed]
-    else:
-        turns = _at(value, layout.turns) if layout.turns else [value]
-        pairs = [(_at(turn, layout.role), _at(turn, layout.text)) for turn in turns]
-    plain = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x)
-    return mark, [(ROLES.get(plain(role), plain(role)), plain(text)) for role, text in pairs]
+        turns = []
+        for role, parts in groupby(layout.fixed, key=lambda part: part[1]):
+            texts = [_plain(_at(value, path)) for path, _ in parts]
+            turns.append((role, "\n\n".join(filter(None, texts))))
+        return mark, turns
+    turns = _at(value, layout.turns) if layout.turns else [value]
+    pairs = [(_plain(_at(turn, layout.role)), _plain(_at(turn, layout.text))) for turn in turns]
+    return mark, [(ROLES.get(role, role), text) for role, text in pairs]
 
 
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:

@@ -103,16 +103,18 @@ def drop_shared_lines(
     """
     runs = shared_line_runs(docs, min_length, min_documents).withColumnRenamed("doc_id", "_run_doc_id")
     joined = docs.join(runs, docs["doc_id"] == runs["_run_doc_id"], "left")
+    # Taken from its table by reference, as ``docs`` may have a column of that name.
+    dropped_runs = runs["dropped_runs"]
     lines = F.split("text", "\n", -1)
     kept = let(
-        F.struct(lines.alias("lines"), F.col("dropped_runs").alias("runs")),
+        F.struct(lines.alias("lines"), dropped_runs.alias("runs")),
         lambda x: F.array_join(_kept_lines(x["lines"], x["runs"]), "\n"),
     )
     n_dropped = F.coalesce(
-        F.aggregate("dropped_runs", F.lit(0).cast("long"), lambda total, run: total + run["length"]),
+        F.aggregate(dropped_runs, F.lit(0).cast("long"), lambda total, run: total + run["length"]),
         F.lit(0).cast("long"),
     )
     n_lines = F.size(F.split(text_or_empty(), "\n", -1)).cast("long")
-    text = F.when(F.col("dropped_runs").isNull(), F.col("text")).otherwise(kept)
-    own = [F.col(c) if c != "text" else text.alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    text = F.when(dropped_runs.isNull(), docs["text"]).otherwise(kept)
+    own = [docs[c] if c != "text" else text.alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(*own, n_lines.alias("n_lines"), n_dropped.alias("n_dropped"))
