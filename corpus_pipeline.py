@@ -7,6 +7,8 @@ the pipeline back by more than a stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ from tidemark.llm.storage import read_table, stored
 MIN_KNOWN_SHARE = 0.5
 
 
+def _with_own_columns(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` applied to ids and texts alone, so columns that it adds never replace those of ``docs``."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # A struct needs a field, even for documents without other columns.
+    packed = F.struct(F.lit(0).alias("_"), *others).alias("others")
+    found = stage(docs.select("doc_id", "text", packed))
+    return found.select(*[c if c not in others else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters and those whose words mostly fit no language of the corpus.
 
@@ -30,12 +41,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).where(F.col("known_share") >= MIN_KNOWN_SHARE).select(*docs.columns)
+    return _with_own_columns(docs, lambda rows: identify_languages(rows, model).where(F.col("known_share") >= MIN_KNOWN_SHARE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop long lines that at least five documents share from all but one of them."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = _with_own_columns(docs, drop_shared_lines)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
