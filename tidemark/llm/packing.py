@@ -30,12 +30,16 @@ from tidemark.llm.workers import with_text_columns
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
-SHARD_DOCUMENTS = 4096
+SHARD_DOCUMENTS = 8192
 #: Dimensions of the vectors by which documents are dealt to shards.
 VECTOR_SIZE = 64
 #: Documents that say where to halve: so many per shard, and at least so many in all.
 SAMPLE_PER_SHARD = 32
 MIN_SAMPLE = 4000
+#: Seeds whose neighbours are looked up together.
+SEEDS_AT_ONCE = 32
+#: Neighbours ranked at first.
+NEAREST = 128
 _K1, _B = 1.2, 0.75
 TOKENIZED = {
     "doc_tokens": pa.int64(),
@@ -117,21 +121,25 @@ class NeighbourIndex:
         self.owner, self.weight = owner[order], weight[order]
         self.size = len(texts)
         # Tokens of many texts have a full row of weights each, which add up faster than lists.
-        self.common = frequency * 16 > self.size
+        self.common = frequency * 32 > self.size
         self.row = np.cumsum(self.common) - 1
         self.rows = np.zeros((int(self.common.sum()), self.size), np.float32)
         inside = self.common[token]
         self.rows[self.row[token[inside]], owner[inside]] = weight[inside]
 
-    def scores(self, seed: int) -> np.ndarray:
-        """BM25 scores of all remainders for the tokens of ``seed``."""
-        own = self.own[seed]
-        common = self.common[own]
-        total = self.rows[self.row[own[common]]].sum(axis=0, dtype=np.float64)
-        found = [slice(a, b) for a, b in zip(self.first[own[~common]], self.last[own[~common]])]
-        if found:
-            owners, weights = [self.owner[x] for x in found], [self.weight[x] for x in found]
-            total += np.bincount(np.concatenate(owners), np.concatenate(weights), minlength=self.size)
+    def scores(self, seeds: np.ndarray) -> np.ndarray:
+        """BM25 scores of all remainders for the tokens of each seed, one row per seed."""
+        own = [self.own[seed] for seed in seeds]
+        wanted = np.zeros((len(seeds), len(self.rows)), np.float32)
+        for i, tokens in enumerate(own):
+            wanted[i, self.row[tokens[self.common[tokens]]]] = 1
+        total = wanted @ self.rows
+        for i, tokens in enumerate(own):
+            rare = tokens[~self.common[tokens]]
+            if len(rare):
+                sizes = self.last[rare] - self.first[rare]
+                places = np.arange(sizes.sum()) + np.repeat(self.first[rare] - np.cumsum(sizes) + sizes, sizes)
+                total[i] += np.bincount(self.owner[places], self.weight[places], minlength=self.size)
         return total
 
 
@@ -142,6 +150,7 @@ def _fill(texts: list[np.ndarray], size: int, rarity: Rarity) -> Iterator[list[t
     index = NeighbourIndex(texts, rarity)
     used = np.zeros(len(texts), int)
     left = np.array([len(text) for text in texts])
+    scores = {}
     for seed in range(len(texts)):
         while left[seed]:
             sequence, room = [], size
@@ -153,14 +162,25 @@ def _fill(texts: list[np.ndarray], size: int, rarity: Rarity) -> Iterator[list[t
                 left[i] -= n
                 return room - n
 
+            if seed not in scores:
+                # The next seeds are scored together, which costs little more than one.
+                seeds = seed + np.flatnonzero(left[seed:])[:SEEDS_AT_ONCE]
+                scores = dict(zip(seeds.tolist(), index.scores(seeds)))
             room = put(seed)
             if room:
                 unused = np.flatnonzero(left)
-                ranking = unused[np.argsort(-index.scores(seed)[unused], kind="stable")]
-                while room and len(ranking):
-                    fitting = ranking[left[ranking] <= room]
-                    room = put(fitting[0] if len(fitting) else ranking[0])
+                far = -scores[seed][unused]
+                # The nearest few nearly always suffice; only then are all the others ranked.
+                for count in (NEAREST, len(unused)):
+                    if not room:
+                        break
+                    part = np.argpartition(far, count)[:count] if count < len(unused) else np.arange(len(unused))
+                    ranking = unused[part[np.argsort(far[part], kind="stable")]]
                     ranking = ranking[left[ranking] > 0]
+                    while room and len(ranking):
+                        fitting = ranking[left[ranking] <= room]
+                        room = put(fitting[0] if len(fitting) else ranking[0])
+                        ranking = ranking[left[ranking] > 0]
             yield sequence
 
 

@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,5 +34,14 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _slow_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def token_ids(vocabulary: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    return np.array(vocabulary.encode(text or "", allowed_special="all"), np.uint32)
+    try:
+        return vocabulary.encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        # Half a million white-space characters in a row are too many for its pattern engine.
+        return np.array(_slow_tokenizer(vocabulary.name).encode(text, add_special_tokens=False).ids, np.uint32)
