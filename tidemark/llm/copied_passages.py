@@ -135,18 +135,20 @@ def drop_copied_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     docs = docs.select("doc_id", "text", F.hash("text").alias("version"))
     phrases = stored(_dictionary(docs.where(F.col("doc_id").isNotNull()), window), "phrases")
     # Phrases whose anchor stands in a single place, most of them, need no further look.
+    # They are stored, so that the join deals the places of a common anchor to several tasks.
     anchors = (
         phrases.groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("n > 1 and low < high")
         .select("anchor")
     )
+    anchors = stored(anchors, "repeated-anchors")
     known = stored(phrases.join(anchors, "anchor", "left_semi"), "known-anchors")
-    holders = known.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
-    several = holders.groupBy("anchor").agg((F.count("*") > 1).alias("contents_differ"))
+    holders = stored(known.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder")), "phrase-holders")
+    several = holders.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("contents_differ"))
+    contents = stored(holders.join(several, "anchor", "left"), "phrase-contents")
     parsed = stored(
-        known.join(holders, ["anchor", "content"])
-        .join(several.where("contents_differ"), "anchor", "left")
+        known.join(contents, ["anchor", "content"])
         .select("doc_id", "version", "start", "windows", (F.col("holder") < F.col("doc_id")).alias("copied"), "contents_differ")
         .where("copied or contents_differ"),
         "parsed-phrases",
