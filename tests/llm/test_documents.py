@@ -2,15 +2,18 @@
 
 from itertools import combinations
 
+import numpy as np
+
 from corpus_pipeline import keep_known_languages
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tidemark.llm import near_dedup
 from tidemark.llm.decontaminate import find_contamination, remove_contamination
 from tidemark.llm.language_id import identify_languages, train_language_model
 from tidemark.llm.licenses import TEMPLATES, scan_licenses
-from tidemark.llm.lm_score import score_documents
+from tidemark.llm.lm_score import CLASSES, learn_word_model, learn_words, number_words, score_documents
 from tidemark.llm.near_dedup import near_duplicates, shingles
 from tidemark.llm.quality import quality_verdicts, text_statistics
+from tidemark.llm.words import letter_words
 
 
 def labelled(spark):
@@ -174,6 +177,39 @@ def test_shuffled_words_score_lower(spark):
     assert abs(got[0].log_likelihood / got[0].n_words - got[0].mean_log_probability) < 1e-9
 
 
+def test_word_probabilities_sum_to_one_and_scores_to_their_sum(spark):
+    texts = [prose(i, 80) for i in range(30)] + ODD_TEXTS
+    docs = documents(spark, texts)
+    words = learn_words(docs, vocabulary=200, groups=2)
+    model = learn_word_model(number_words(docs, words), words)
+    every = np.arange(len(words.classes))
+    for context in (0, 1, 5 * CLASSES + 90, CLASSES**2 - 1):
+        chances = np.exp(model.log_probabilities(every, np.full(len(every), context)) - words.inside)
+        assert abs(chances.sum() - 1) < 1e-4
+
+    got = score_documents(docs, vocabulary=200, groups=2).orderBy("doc_id").collect()
+    for row, text in zip(got, texts):
+        numbers = [0, *[words.numbers[word] for word in letter_words(text)], 0]
+        classes = words.classes[numbers]
+        total = sum(
+            model.log_probabilities(np.array([n]), np.array([left * CLASSES + right]))[0]
+            for left, n, right in zip(classes, numbers[1:-1], classes[2:])
+        )
+        assert row.n_words == len(numbers) - 2
+        assert abs(row.log_likelihood - total) <= 1e-3 * max(1, abs(total))
+
+
+def test_rare_words_are_told_apart_by_their_neighbours(spark):
+    # Both words occur equally often and end alike, so only what stands around them differs.
+    texts = [f"{prose(i, 60)} the pelican flew away {prose(100 + i, 60)} his lexican spoke up" for i in range(40)]
+    common = " ".join(f"common{i}" for i in range(CLASSES)) + " "
+    docs = documents(spark, ["the pelican flew away", "the lexican flew away", common * 50, *texts])
+    words = learn_words(docs)
+    assert words.classes[words.numbers[b"pelican"]] == words.classes[words.numbers[b"lexican"]]
+    right, wrong = score_documents(docs).orderBy("doc_id").limit(2).collect()
+    assert right.log_likelihood > wrong.log_likelihood + 1
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
