@@ -168,6 +168,38 @@ def test_every_notice_of_a_file_is_found(spark):
         assert {TEMPLATES[a][0], TEMPLATES[b][0]} <= set(row.labels)
 
 
+def test_licences_by_name_identifier_and_version(spark):
+    gpl = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    clauses = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. {}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission. "
+    )
+    expected = {
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) AND Zlib */": ["bsd", "bsd-3-clause", "gpl", "gpl-2.0", "zlib"],
+        "SPDX-License-Identifier: unknown OR MIT": [],
+        "SPDX-License-Identifier:": [],
+        "BSD 3-Clause License": ["bsd", "bsd-3-clause"],
+        clauses.format(""): ["bsd", "bsd-2-clause"],
+        clauses.format(third): ["bsd", "bsd-3-clause"],
+        gpl.format("", 2): ["gpl", "gpl-2.0"],
+        gpl.format("", 3): ["gpl", "gpl-3.0"],
+        gpl.format("Lesser ", 3): ["gpl", "lgpl"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "This program is made available under the terms of the Eclipse Public License 2.0": ["epl"],
+        "We met the authors of this software, who will be held in high regard.": [],
+    }
+    got = scan_licenses(documents(spark, list(expected))).orderBy("doc_id").collect()
+    assert {text: row.labels for text, row in zip(expected, got)} == expected
+
+
 def test_shuffled_words_score_lower(spark):
     sentence = "the cat sat on the mat and the dog lay by the door while rain fell on the roof"
     texts = [sentence] * 30 + [" ".join(sorted(sentence.split())), *ODD_TEXTS]

@@ -4,7 +4,7 @@ Of each licence template, the words that are rarest over all files are looked up
 They make up so much of the template that a notice close enough to it holds at least one of
 them in place.  Wherever one stands, the template is compared word by word, and its label
 counts if enough of it is there together with its mandatory phrase.  Short phrases that name
-a licence are found as well.
+a licence are found as well, and so are the identifiers in SPDX lines.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,61 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+#: Other names of licences; they add a label but do not count as places.
+NAMES = {
+    "bsd 2 clause": "bsd-2-clause",
+    "2 clause bsd": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "3 clause bsd": "bsd-3-clause",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "boost software license": "boost",
+}
+
+#: The words that start an SPDX line, and the labels of the identifiers that may follow.
+SPDX_START = "SPDX-License-Identifier"
+SPDX_IDENTIFIERS = {
+    "AGPL-3.0": "agpl",
+    "AGPL-3.0-only": "agpl",
+    "AGPL-3.0-or-later": "agpl",
+    "Apache-2.0": "apache",
+    "BSD-2-Clause": "bsd-2-clause",
+    "BSD-3-Clause": "bsd-3-clause",
+    "BSL-1.0": "boost",
+    "CC-BY-4.0": "cc-by",
+    "CC-BY-NC-4.0": "cc-by-nc",
+    "CC-BY-SA-4.0": "cc-by-sa",
+    "CC0-1.0": "cc0",
+    "EPL-1.0": "epl",
+    "EPL-2.0": "epl",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-2.0-only": "gpl-2.0",
+    "GPL-2.0-or-later": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "GPL-3.0-only": "gpl-3.0",
+    "GPL-3.0-or-later": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-2.1-only": "lgpl",
+    "LGPL-2.1-or-later": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "LGPL-3.0-only": "lgpl",
+    "LGPL-3.0-or-later": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+#: Words that join identifiers to an expression.
+SPDX_JOINS = "AND OR"
+
+#: Labels of versions, and the label of all versions that comes with each.
+FAMILIES = {"bsd-2-clause": "bsd", "bsd-3-clause": "bsd", "gpl-2.0": "gpl", "gpl-3.0": "gpl"}
+
 #: Notices as their licences word them: label, mandatory phrase, text.
 TEMPLATES = [
     (
@@ -51,16 +107,52 @@ TEMPLATES = [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    (
+        "bsd-2-clause",
+        "with the distribution this software is provided by",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution. "
+        "This software is provided by",
+    ),
+    (
+        "bsd-3-clause",
+        "may be used to endorse or promote products derived from this software",
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission",
+    ),
+    (
+        "boost",
+        "any person or organization obtaining a copy of the software",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license",
+    ),
     ("cc-by", "creative commons attribution", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by", "cc by 4 0", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "cc by sa", "Licensed under CC BY-SA 4.0"),
+    (
+        "cc0",
+        "has waived all copyright and related or neighboring rights",
+        "has waived all copyright and related or neighboring rights to",
+    ),
     (
         "gpl",
         "gnu general public license",
         "redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
         "Free Software Foundation",
     ),
+    (
+        "gpl-2.0",
+        "gnu general public license as published by the free software foundation either version 2",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License",
+    ),
+    (
+        "gpl-3.0",
+        "gnu general public license as published by the free software foundation either version 3",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+        "version 3 of the License",
+    ),
     (
         "isc",
         "with or without fee is hereby granted",
@@ -72,6 +164,17 @@ TEMPLATES = [
         "mozilla public license",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
+    (
+        "unlicense",
+        "free and unencumbered software",
+        "This is free and unencumbered software released into the public domain",
+    ),
+    (
+        "zlib",
+        "in no event will the authors be held liable",
+        "This software is provided as-is, without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software",
+    ),
 ]
 
 #: Share of a template's words that must stand in place.
@@ -99,11 +202,15 @@ class TemplateIndex:
         self.vocabulary: dict[bytes, int] = {}
         number = lambda text: [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in letter_words(text)]
         self.phrases = [(number(phrase), label) for phrase, label in PHRASES.items()]
+        self.names = [(number(name), label) for name, label in NAMES.items()]
+        self.spdx_start, self.spdx_joins = number(SPDX_START), number(SPDX_JOINS)
+        self.spdx = {tuple(number(identifier)): label for identifier, label in SPDX_IDENTIFIERS.items()}
         self.templates = [(label, number(phrase), np.array(number(text))) for label, phrase, text in TEMPLATES]
         rarity = rarity or {}
         self.rarity = {i: rarity.get(word, math.inf) for word, i in self.vocabulary.items()}
         # A file without the first word of any of these phrases' rarest words cannot match.
-        needed = [words for words, _ in self.phrases] + [phrase for _, phrase, _ in self.templates]
+        needed = [words for words, _ in self.phrases + self.names] + [phrase for _, phrase, _ in self.templates]
+        needed.append(self.spdx_start)
         rarest = {max(words, key=lambda w: self.rarity[w]) for words in needed}
         self.needed = [word for word, i in self.vocabulary.items() if i in rarest]
         self.lookups = [self._lookup(words) for _, _, words in self.templates]
@@ -131,14 +238,35 @@ class TemplateIndex:
             starts += found.tolist()
             base |= {label} if len(found) else set()
         shares = dict.fromkeys(base, 1.0)
-        for label, share in self._matches(ids, present):
-            shares[label] = max(share, shares.get(label, 0.0))
+        known = {self.vocabulary[w] for w in present if w in self.vocabulary}
+        for label, share in chain(self._named(ids, known), self._matches(ids, known)):
+            for each in {label, FAMILIES.get(label, label)}:
+                shares[each] = max(share, shares.get(each, 0.0))
         first, last = (min(starts), max(starts)) if starts else (None, None)
         return len(words), len(starts), first, last, sorted(base), sorted(shares), max(shares.values(), default=0.0)
 
-    def _matches(self, ids: np.ndarray, present: set[bytes]) -> Iterator[tuple[str, float]]:
+    def _named(self, ids: np.ndarray, known: set[int]) -> Iterator[tuple[str, float]]:
+        """Labels of licences that the text names, also in SPDX lines."""
+        for name, label in self.names:
+            if known.issuperset(name) and len(_places(ids, name)):
+                yield label, 1.0
+        if not known.issuperset(self.spdx_start):
+            return
+        longest = max(map(len, self.spdx))
+        for at in _places(ids, self.spdx_start) + len(self.spdx_start):
+            while True:
+                following = tuple(ids[at : at + longest].tolist())
+                size = next((n for n in range(len(following), 0, -1) if following[:n] in self.spdx), 0)
+                if not size:
+                    break
+                yield self.spdx[following[:size]], 1.0
+                at += size
+                if at == len(ids) or ids[at] not in self.spdx_joins:
+                    break
+                at += 1
+
+    def _matches(self, ids: np.ndarray, known: set[int]) -> Iterator[tuple[str, float]]:
         """Labels of templates that stand in the text, with the share of their words in place."""
-        known = {self.vocabulary[w] for w in present if w in self.vocabulary}
         for (label, phrase, words), lookup in zip(self.templates, self.lookups):
             phrases = _places(ids, phrase) if known.issuperset(phrase) else []
             if not len(phrases):
@@ -196,8 +324,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Words are runs of digits, letters and non-ASCII characters, without regard to the case
     of A-Z.  ``n_base`` counts the places of phrases that name a licence, ``first_word`` and
     ``last_word`` are the first and last of these (words from 0, NULL without any), and
-    ``base_labels`` their labels.  ``labels`` adds those of matched notices, and ``score`` is
-    the largest share of a notice or phrase that was found.  A NULL text has no words.
+    ``base_labels`` their labels.  ``labels`` adds those of matched notices, other names and
+    SPDX lines, which are read up to the first unknown identifier; the label of a version, such
+    as ``gpl-3.0``, comes with that of its family.
+    ``score`` is the largest share of a notice or name that was found.  A NULL text has no words.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(_word_rarity(docs)))
 
