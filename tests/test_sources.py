@@ -19,6 +19,7 @@ from tidemark.sources import (
     old_versions,
     publish_table,
     read_raw,
+    warehouse_root,
 )
 
 
@@ -129,6 +130,12 @@ def test_publish_table_replaces_what_readers_see_without_touching_old_versions(s
     assert len(old_versions(spark, "numbers", root)) == 1
 
 
+def test_a_cluster_may_keep_its_warehouse_in_a_mounted_folder(spark, monkeypatch):
+    session = spark.newSession()  # without the warehouse folder of the other tests
+    monkeypatch.setattr(session.sparkContext, "master", "spark://cluster:7077")
+    assert warehouse_root(session) == session.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def test_raw_tables_keep_declared_types(spark):
     subs = read_raw(spark, data_dir("sf0.001"), "raw_subscriptions")
     types = dict(subs.dtypes)
