@@ -50,3 +50,8 @@ def test_aggregates_combine_before_the_shuffle(marts):
     text = plan_text(marts.dim_users)
     assert text.count("HashAggregate") + text.count("ObjectHashAggregate") >= 4
     assert "partial_" in text
+
+
+def test_movement_grid_is_neither_shuffled_nor_aggregated(marts):
+    above_the_grid = plan_text(marts.mrr_user_movements).split("Generate")[0]
+    assert "Exchange" not in above_the_grid and "Aggregate" not in above_the_grid
