@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
+from tidemark.plans import jobs
 from tidemark.plans.marts import MART_TABLES, Marts
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
@@ -55,3 +56,11 @@ def test_aggregates_combine_before_the_shuffle(marts):
 def test_movement_grid_is_neither_shuffled_nor_aggregated(marts):
     above_the_grid = plan_text(marts.mrr_user_movements).split("Generate")[0]
     assert "Exchange" not in above_the_grid and "Aggregate" not in above_the_grid
+
+
+def test_latest_subscription_is_picked_without_another_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the users were many
+    text = plan_text(jobs.fct_events_latest(session, data_dir("sf0.001")))
+    after_the_join = text.split("SortMergeJoin")[0]
+    assert "Window" in after_the_join and "Exchange" not in after_the_join
