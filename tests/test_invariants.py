@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import worked_case
+from tests.builders import event, raw_tables, worked_case
 from tests.conftest import data_dir
 from tests.frames import assert_same_multiset
-from tidemark.operators import analyses, conversion, experiments, product, retention, revenue
+from tidemark.operators import analyses, conversion, experiments, product, retention, revenue, users
 from tidemark.operators.moments import events_around
 from tidemark.operators.retention import fct_user_activity_by_date
 from tidemark.plans.marts import Marts
@@ -196,3 +196,15 @@ def test_heavy_users_are_split_in_activity_conversions_and_upgrades(spark, marts
         side = "event_at < assigned_at" if before else "event_at >= assigned_at"
         plain = events.join(assigned, "user_id").where(side).groupBy("user_id", "event_name")
         assert_same_multiset(got, plain.agg(F.min("event_at").alias("first_at"), F.count("*").alias("n")))
+
+
+def test_events_without_a_user_are_kept_beside_heavy_users(spark):
+    # Made-up rows: repeated ones, and more events without a user than any user has.
+    events = [event(f"e{i}", user, "signup", f"2024-01-0{i} 00:00:00") for i, user in enumerate(["u1", "u1", None, None, None], 1)]
+    marts = Marts(raw_tables(spark, [("u1", "2024-01-01 00:00:00", "organic", "US"), (None, None, None, None)], events * 2, []))
+    split = users.fct_events(marts.events_full, marts.users, marts.subscriptions, hot_user_events=1)
+    assert sorted(r.event_id for r in split.collect()) == ["e1", "e2", "e3", "e4", "e5"]
+    assert_same_multiset(split, marts.fct_events)
+    active = fct_user_activity_by_date(marts.users, marts.events, hot_user_events=1)
+    assert [r.user_id for r in active.collect()] == ["u1", "u1"]
+    assert_same_multiset(active, marts.fct_user_activity_by_date)

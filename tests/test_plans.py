@@ -64,3 +64,10 @@ def test_latest_subscription_is_picked_without_another_shuffle(spark):
     text = plan_text(jobs.fct_events_latest(session, data_dir("sf0.001")))
     after_the_join = text.split("SortMergeJoin")[0]
     assert "Window" in after_the_join and "Exchange" not in after_the_join
+
+
+def test_activity_reads_the_events_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which shuffles are shared
+    text = plan_text(Marts.from_dir(session, data_dir("sf0.001")).fct_user_activity_by_date)
+    assert len(re.findall(r"ReadSchema: struct<[^>]*event_timestamp", text)) == 1

rpt_user_engagement_score: find heavy users in the activity rows

Symptom: The report read the event table five times; two of these reads only served to list users with very many events.
Evidence: Over 1.83 million events the job read 9,850,269 rows, wrote 792 MB of shuffle data and took 532 CPU seconds per GB.
Fix: The activity mart counts heavy users on the distinct activity rows that it joins, so the list, its total and the join share one scan and one shuffle; events without a user are left out of the count, as they match no user.
Effect: at 1 GB of input CPU 620 -> 449 s, shuffle 8.31 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.65 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2665 -> 1858 s, shuffle 52.26 -> 29.63 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 9.91 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 594 -> 463 s, shuffle 7.66 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 1.54 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -34,7 +34,8 @@ def fct_user_activity_by_date(
     )
     cohort_week = week_start("signed_up_at")
     attributes = users.select("user_id", "signed_up_at", "acquisition_channel", "country")
-    return join_users(activity, attributes, hot_users(events, hot_user_events), "user_activity_date").select(
+    # Heavy users are counted on the rows that are joined, which are shuffled for the distinct anyway.
+    return join_users(activity, attributes, hot_users(activity, hot_user_events), "user_activity_date").select(
         "user_id",
         "user_activity_date",
         cohort_week.alias("cohort_week"),

@@ -197,9 +197,10 @@ def hot_users(events: DataFrame, share: int = HOT_USER_EVENTS) -> DataFrame:
     """Users with more than ``share`` events and the number of partitions their events go to.
 
     At most one user in ``MAX_HOT_USERS`` can hold more than that part of all events, which
-    bounds the list whatever the size of the data.
+    bounds the list whatever the size of the data.  Events without a user match no user's
+    rows, so they are left out of the list and of the total, which then share one count.
     """
-    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = events.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     limit = F.greatest(F.lit(share), total / MAX_HOT_USERS)
     return (
