@@ -2,6 +2,7 @@
 merge equals a full rebuild."""
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.builders import event, raw_tables, sub
 from tests.conftest import data_dir
 from tests.frames import assert_same_multiset
+from tests.test_plans import plan_text
 from tidemark.operators.staging import distinct_events, stg_events
 from tidemark.plans.jobs import source_namespace
 from tidemark.plans.marts import Marts
 from tidemark.sources import read_raw
+from tidemark.streaming import incremental
 from tidemark.streaming import jobs as stream_jobs
 from tidemark.streaming import (
     IncrementalEventTable,
@@ -110,6 +113,18 @@ def test_incremental_merge_equals_a_full_rebuild(spark, scratch):
     assert_same_multiset(table.enriched(marts.users, marts.subscriptions), marts.fct_events)
 
 
+def test_merge_reads_only_times_to_find_the_months_of_a_batch(spark, tmp_path, monkeypatch):
+    searched, months_of = [], incremental.months_of
+    monkeypatch.setattr(incremental, "months_of", lambda rows: searched.append(rows) or months_of(rows))
+    raw = read_raw(spark, data_dir("sf0.001"), "raw_events")
+    table = IncrementalEventTable(spark, str(tmp_path / "events"))
+    assert table.merge(raw.limit(0)) == 0
+    assert table.merge(raw) == distinct_events(stg_events(raw)).count()
+    assert not searched  # nothing was stored yet
+    assert table.merge(raw.union(raw)) == 0
+    assert [re.findall("ReadSchema: (.*)", plan_text(rows)) for rows in searched] == [["struct<event_timestamp:timestamp_ntz>"] * 2]
+
+
 def test_merged_events_follow_later_changes_of_subscriptions(spark, scratch):
     # Made-up records: the subscription ends after its event was merged.
     root = tempfile.mkdtemp(prefix="run-", dir=scratch)

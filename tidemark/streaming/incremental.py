@@ -42,19 +42,29 @@ class IncrementalEventTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def in_months(self, months: list[dt.date]) -> DataFrame | None:
-        """The stored events of ``months`` with their ``event_month``; None before the first merge."""
+    def _stored(self) -> DataFrame | None:
+        """The stored events with their ``event_month``; None before the first merge."""
         try:
-            stored = self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        return stored.where(F.col("event_month").isin(months))
+
+    def in_months(self, months: list[dt.date]) -> DataFrame | None:
+        """The stored events of ``months`` with their ``event_month``; None before the first merge."""
+        stored = self._stored()
+        return None if stored is None else stored.where(F.col("event_month").isin(months))
 
     def unseen(self, raw_batch: DataFrame) -> DataFrame:
         """The staged events of a batch that are not stored yet, each once, with their ``event_month``."""
-        staged = distinct_events(stg_events(raw_batch)).withColumn("event_month", event_month())
-        stored = self.in_months(months_of(staged))
-        return staged if stored is None else staged.join(stored.select("event_month", "event_id"), ["event_month", "event_id"], "left_anti")
+        staged = stg_events(raw_batch)
+        arrived = distinct_events(staged).withColumn("event_month", event_month())
+        stored = self._stored()
+        if stored is None:
+            return arrived
+        # Repeats add no months, so only the times are read for them, without a shuffle of the events.
+        months = months_of(staged.select(event_month().alias("event_month")))
+        seen = stored.where(F.col("event_month").isin(months)).select("event_month", "event_id")
+        return arrived.join(seen, ["event_month", "event_id"], "left_anti")
 
     def append(self, unseen: DataFrame) -> int:
         """Store events that :meth:`unseen` returned; return their number."""
